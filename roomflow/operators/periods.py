@@ -15,7 +15,7 @@ states (with the arrival position that set each field) merge with
 shuffle and lets the streaming jobs merge new events into stored state.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_COLUMNS = ["corr_id", "user_id", "room_id", "start_ms", "end_ms"]
@@ -28,11 +28,12 @@ def is_enter(event_type: Column) -> Column:
     return event_type.eqNullSafe("ENTER")
 
 
-def event_states(events: DataFrame, order: str = "seq") -> DataFrame:
-    """One partial fold state per event (not yet merged)."""
+def event_states(events: DataFrame, order: str = "seq", keep=()) -> DataFrame:
+    """One partial fold state per event (not yet merged); ``keep`` names
+    extra columns to carry, such as the micro-batch id."""
     enter = is_enter(F.col("event_type"))
     return events.select(
-        "corr_id",
+        "corr_id", *keep,
         F.col(order).alias("first_seq"),
         "user_id", "room_id",
         F.when(enter, F.col(order)).alias("start_seq"),
@@ -42,23 +43,38 @@ def event_states(events: DataFrame, order: str = "seq") -> DataFrame:
     )
 
 
-def merge_state_aggs() -> list[Column]:
-    """Aggregates that merge fold states of one key into one state."""
-    first = F.min_by(F.struct("user_id", "room_id"), "first_seq")
+def merge_state_exprs() -> list[tuple[str, Column]]:
+    """(name, aggregate) pairs that merge fold states of one key into one
+    state; usable in ``agg`` and, with ``over``, as running window merges."""
     return [
-        F.min("first_seq").alias("first_seq"),
-        first.getField("user_id").alias("user_id"),
-        first.getField("room_id").alias("room_id"),
-        F.max("start_seq").alias("start_seq"),
-        F.max_by("start_ms", "start_seq").alias("start_ms"),
-        F.max("end_seq").alias("end_seq"),
-        F.max_by("end_ms", "end_seq").alias("end_ms"),
+        ("first_seq", F.min("first_seq")),
+        ("_first", F.min_by(F.struct("user_id", "room_id"), "first_seq")),
+        ("start_seq", F.max("start_seq")),
+        ("start_ms", F.max_by("start_ms", "start_seq")),
+        ("end_seq", F.max("end_seq")),
+        ("end_ms", F.max_by("end_ms", "end_seq")),
     ]
 
 
+def _unpack_first(df: DataFrame, keys) -> DataFrame:
+    return df.select(*keys, "first_seq", F.col("_first.user_id").alias("user_id"),
+                     F.col("_first.room_id").alias("room_id"),
+                     "start_seq", "start_ms", "end_seq", "end_ms")
+
+
 def merge_states(states: DataFrame, keys=("corr_id",)) -> DataFrame:
     """Merge fold states by key (one shuffle, partially aggregated)."""
-    return states.groupBy(*keys).agg(*merge_state_aggs())
+    merged = states.groupBy(*keys).agg(*[e.alias(n) for n, e in merge_state_exprs()])
+    return _unpack_first(merged, keys)
+
+
+def running_states(states: DataFrame, key: str, order: str) -> DataFrame:
+    """For every row, the merge of all states of its key up to and including
+    it in ``order`` (nulls first): the value a key had after each step."""
+    w = (Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ran = states.select(key, order, *[e.over(w).alias(n) for n, e in merge_state_exprs()])
+    return _unpack_first(ran, (key, order))
 
 
 def presence_periods(events: DataFrame, order: str = "seq") -> DataFrame:

@@ -84,3 +84,29 @@ def add_timelines(*tables: DataFrame) -> DataFrame:
         union = union.unionByName(p)
     sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
     return union.groupBy(*TIMELINE_KEYS).agg(F.array(*sums).alias("occupancies"))
+
+
+def timeline_deltas(hours: DataFrame, weight: Column) -> DataFrame:
+    """Signed change of timelines from weighted period-hours (+1 for a
+    period value that now counts, -1 for one that no longer does).
+
+    ``reach`` is the change in the number of periods reaching the room-hour;
+    a room-hour exists while its summed reach is positive, which keeps the
+    all-zero rows of inverted periods and drops rows no period reaches.
+    """
+    lo, hi = F.col("first_minute"), F.col("last_minute")
+    counts = occupancy_counts(lo, hi, weight)
+    return (hours.groupBy(*TIMELINE_KEYS)
+            .agg(F.sum(weight).cast("bigint").alias("reach"),
+                 F.array(*[c.cast("int") for c in counts]).alias("occupancies")))
+
+
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Current timelines from signed deltas: per room-hour the minute-wise
+    sum, kept while the summed reach is positive."""
+    parts = deltas.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies")))
+    sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
+    return (parts.groupBy(*TIMELINE_KEYS)
+            .agg(F.sum("reach").alias("_reach"), F.array(*sums).alias("occupancies"))
+            .where(F.col("_reach") > 0)
+            .select(*TIMELINE_KEYS, "occupancies"))
