@@ -483,7 +483,3 @@ FROM first GROUP BY ALL"""
 USER_FIRST_LAST_SEEN = """SELECT user_id, min(time_ms) AS first_ms, max(time_ms) AS last_ms,
        count(DISTINCT event_id) AS events, count(DISTINCT room_id) AS rooms
 FROM location_events WHERE user_id IS NOT NULL GROUP BY user_id"""
-
-# The streaming jobs end in the same tables as these batch queries.
-STREAM_PRESENCE_PERIODS = PRESENCE_PERIODS
-STREAM_TIMELINES_FROM_CHANGES = TIMELINES_FROM_CHANGELOG
