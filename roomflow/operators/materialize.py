@@ -1,0 +1,21 @@
+"""Materialising intermediate results that later steps read several times."""
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later reads.
+
+    With a checkpoint folder set on the session (``spark.checkpoint.dir``, a
+    shared folder on a cluster) the result is checkpointed there, which also
+    cuts its lineage; otherwise it is cached in memory and on disk and, if
+    blocks are lost with an executor, recomputed from its lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    if conf_dir and not sc.getCheckpointDir():
+        sc.setCheckpointDir(conf_dir)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -56,28 +56,15 @@ def occupancy_rolling_average(timelines: DataFrame, minutes: int = SMOOTHING_MIN
     """Trailing ``minutes``-minute mean of every minute's occupancy, across
     hour boundaries; minutes of hours without a row count as zeros.
 
-    Each hour row is joined (1:1) with the row of the previous hour, and the
-    window sums are taken with array expressions on the 60+14 values, so no
-    per-room ordering is needed.
+    A range window over each room's minutes: the frame holds the minutes
+    within ``minutes - 1`` minutes before the current one, and missing
+    minutes contribute nothing to the sum, i.e. count as zeros.
     """
-    tail = minutes - 1
-    prev = timelines.select(
-        F.col("room_id").alias("_pr"), (F.col("hour_ms") + HOUR_MS).alias("_ph"),
-        F.slice("occupancies", SLOTS - tail + 1, tail).alias("_tail"))
-    joined = timelines.join(
-        prev, (timelines["room_id"].eqNullSafe(prev["_pr"])) & (timelines["hour_ms"] == prev["_ph"]), "left")
-    padded = F.concat(F.coalesce(F.col("_tail"), F.array_repeat(F.lit(0), tail)), F.col("occupancies"))
-    sums = F.transform(
-        F.sequence(F.lit(1), F.lit(SLOTS)),
-        lambda i: F.aggregate(F.slice(padded, i, minutes), F.lit(0).cast("bigint"),
-                              lambda acc, x: acc + x.cast("bigint")) / float(minutes))
-    return (joined.select("room_id", "hour_ms",
-                          F.arrays_zip(F.col("occupancies").alias("occupancy"), sums.alias("avg_15m")).alias("_z"))
-            .select("room_id", "hour_ms", F.posexplode("_z").alias("_slot", "_v"))
-            .select("room_id",
-                    (F.col("hour_ms") + F.col("_slot").cast("bigint") * MINUTE_MS).alias("minute_ms"),
-                    F.col("_v.occupancy").cast("int").alias("occupancy"),
-                    F.col("_v.avg_15m").cast("double").alias("avg_15m")))
+    w = (Window.partitionBy("room_id").orderBy("minute_ms")
+         .rangeBetween(-(minutes - 1) * MINUTE_MS, 0))
+    return minute_rows(timelines).select(
+        "room_id", "minute_ms", "occupancy",
+        (F.sum("occupancy").over(w) / float(minutes)).alias("avg_15m"))
 
 
 def crowding_runs(timelines: DataFrame, threshold: int = 10) -> DataFrame:

@@ -79,37 +79,40 @@ class PeriodFoldSink:
     def __call__(self, events: DataFrame, epoch: int) -> None:
         spark = events.sparkSession
         t = self.tables
-        partial = merge_states(event_states(events, keep=(self.batch_col,)),
-                               keys=("corr_id", self.batch_col))
-        partial = partial.withColumnRenamed(self.batch_col, "batch_id").persist()
-        touched = partial.select("corr_id").distinct()
+        partial = (merge_states(event_states(events, keep=(self.batch_col,)),
+                                keys=("corr_id", self.batch_col))
+                   .withColumnRenamed(self.batch_col, "batch_id"))
         prior = merge_states(read_epochs(spark, t.period_states, STATE_SCHEMA, before=epoch)
-                             .join(touched, "corr_id", "left_semi")).persist()
-
+                             .join(partial.select("corr_id"), "corr_id", "left_semi"))
+        # One row per touched key and data batch (plus its stored state, with
+        # a null batch), each holding the key's state after that step.  The
+        # window partitions by corr_id, so the aggregation below reuses it.
         steps = running_states(
             partial.unionByName(prior.withColumn("batch_id", F.lit(None).cast("bigint"))),
-            "corr_id", "batch_id")
-        changes = steps.where(F.col("batch_id").isNotNull()).select(
-            "batch_id", *PERIOD_COLUMNS).persist()
-        new_states = merge_states(partial.drop("batch_id").unionByName(prior)).select(*STATE_COLUMNS)
-
-        write_epoch(new_states, t.period_states, epoch)
-        write_epoch(changes, t.period_changes, epoch)
-        if self.timelines == TIMELINES_CURRENT:
-            new_now = new_states.select(*PERIOD_COLUMNS)
-            hours = _weighted_hours(new_now, 1).unionByName(_weighted_hours(prior.select(*PERIOD_COLUMNS), -1))
-            write_epoch(timeline_deltas(hours, F.col("_w")), t.timeline_deltas, epoch)
-        elif self.timelines == TIMELINES_ADDITIVE:
-            write_epoch(timeline_deltas(_weighted_hours(changes, 1), F.col("_w")), t.timeline_deltas, epoch)
-        if self.open_counts:
-            plus = new_states.where(_is_open(new_states)).select("room_id", F.lit(1).alias("_d"))
-            minus = prior.where(_is_open(prior)).select("room_id", F.lit(-1).alias("_d"))
-            deltas = (plus.unionByName(minus).groupBy("room_id")
-                      .agg(F.sum("_d").cast("bigint").alias("open_delta")))
-            write_epoch(deltas, t.open_deltas, epoch)
-        changes.unpersist()
-        prior.unpersist()
-        partial.unpersist()
+            "corr_id", "batch_id").persist()
+        try:
+            changes = steps.where(F.col("batch_id").isNotNull()).select("batch_id", *PERIOD_COLUMNS)
+            latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), "batch_id")
+            new_states = steps.groupBy("corr_id").agg(latest.alias("_s")).select("corr_id", "_s.*")
+            old = steps.where(F.col("batch_id").isNull())
+
+            write_epoch(changes, t.period_changes, epoch)
+            if self.timelines == TIMELINES_CURRENT:
+                hours = (_weighted_hours(new_states.select(*PERIOD_COLUMNS), 1)
+                         .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
+                write_epoch(timeline_deltas(hours, F.col("_w")), t.timeline_deltas, epoch)
+            elif self.timelines == TIMELINES_ADDITIVE:
+                write_epoch(timeline_deltas(_weighted_hours(changes, 1), F.col("_w")),
+                            t.timeline_deltas, epoch)
+            if self.open_counts:
+                plus = new_states.where(_is_open(new_states)).select("room_id", F.lit(1).alias("_d"))
+                minus = old.where(_is_open(old)).select("room_id", F.lit(-1).alias("_d"))
+                deltas = (plus.unionByName(minus).groupBy("room_id")
+                          .agg(F.sum("_d").cast("bigint").alias("open_delta")))
+                write_epoch(deltas, t.open_deltas, epoch)
+            write_epoch(new_states, t.period_states, epoch)
+        finally:
+            steps.unpersist()
 
 
 class LineIngestSink:
