@@ -9,7 +9,7 @@ over minutes stay small whatever the event volume.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import HOUR_MS, MINUTE_MS, SLOTS
+from roomflow.functions.time import HOUR_MS, MINUTE_MS
 from roomflow.functions.timeline import zero_vector
 
 SMOOTHING_MINUTES = 15

@@ -6,7 +6,6 @@ and every query runs over whole tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomflow.operators import approx, contacts, forecast, occupancy, quality, series, visits
 from roomflow.operators import periods as P
