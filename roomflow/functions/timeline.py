@@ -18,6 +18,13 @@ def clip_to_hour(start: Column, end: Column, hour: Column):
     return lo, hi
 
 
+def overlaps_hour(start: Column, end: Column, hour: Column) -> Column:
+    """Whether ``[start, end]`` touches the hour starting at ``hour``
+    (``start < hour + 1h`` and ``end >= hour``); used before clipping when
+    hours are not generated from the period itself."""
+    return (start < hour + HOUR_MS) & (end >= hour)
+
+
 def occupancy_counts(lo: Column, hi: Column, weight: Column | None = None) -> list[Column]:
     """60 aggregate expressions: for each minute i, how many rows have
     ``lo <= i <= hi`` (optionally summing ``weight`` instead of counting)."""

@@ -15,6 +15,11 @@ from roomflow.functions.timeline import zero_vector
 SMOOTHING_MINUTES = 15
 
 
+def sort_timelines(timelines: DataFrame) -> DataFrame:
+    """Timelines ordered by room, then hour (a range-partitioned sort)."""
+    return timelines.orderBy("room_id", "hour_ms")
+
+
 def minute_rows(timelines: DataFrame) -> DataFrame:
     """One row per (room, minute) of every timeline row."""
     return timelines.select(
