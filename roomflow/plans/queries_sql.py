@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch queries in ``queries.py``.
+"""SQL (DuckDB dialect) stating what each batch query in ``queries.py`` returns.
 
 Each constant states, independently of the Spark plan, what the query of the
 same name returns, over views named after the tables.  The timeline SQL
