@@ -55,8 +55,10 @@ def main(argv=None):
         jobs.JOBS[a.name](spark, a.tables_dir, a.out)
     elif a.cmd == "ingest":
         jobs.ingest_lines(spark, a.tables_dir, a.events_out, a.rejects_out)
-    spark.stop()
+    return spark
 
 
 if __name__ == "__main__":
-    main()
+    session = main()
+    if session is not None:
+        session.stop()
