@@ -100,13 +100,3 @@ def timeline_deltas(hours: DataFrame, weight: Column) -> DataFrame:
             .agg(F.sum(weight).cast("bigint").alias("reach"),
                  F.array(*[c.cast("int") for c in counts]).alias("occupancies")))
 
-
-def sum_deltas(deltas: DataFrame) -> DataFrame:
-    """Current timelines from signed deltas: per room-hour the minute-wise
-    sum, kept while the summed reach is positive."""
-    parts = deltas.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies")))
-    sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
-    return (parts.groupBy(*TIMELINE_KEYS)
-            .agg(F.sum("reach").alias("_reach"), F.array(*sums).alias("occupancies"))
-            .where(F.col("_reach") > 0)
-            .select(*TIMELINE_KEYS, "occupancies"))

@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomflow.operators.periods import PERIOD_COLUMNS, merge_states
-from roomflow.operators.timelines import sum_deltas
+from roomflow.operators.timelines import TIMELINE_KEYS
 from roomflow.schemas import EVENT_LINES, INGESTED_EVENTS, LOCATION_EVENTS, PERIOD_UPDATES, REJECTED_LINES
 from roomflow.streaming.sinks import (
-    CHANGE_SCHEMA, OPEN_DELTA_SCHEMA, STATE_SCHEMA, TIMELINE_DELTA_SCHEMA, TIMELINES_ADDITIVE,
+    CHANGE_SCHEMA, OPEN_COUNT_SCHEMA, STATE_SCHEMA, TIMELINE_VERSION_SCHEMA, TIMELINES_ADDITIVE,
     TIMELINES_CURRENT, ChangeFeedSink, LineIngestSink, PeriodFoldSink,
 )
-from roomflow.streaming.store import StreamTables, read_epochs
+from roomflow.streaming.store import StreamTables, latest_versions, read_epochs
 
 _EPOCH_TABLES = {
     "events": INGESTED_EVENTS,
     "rejects": REJECTED_LINES,
     "period_states": STATE_SCHEMA,
     "period_changes": CHANGE_SCHEMA,
-    "timeline_deltas": TIMELINE_DELTA_SCHEMA,
-    "open_deltas": OPEN_DELTA_SCHEMA,
+    "timelines": TIMELINE_VERSION_SCHEMA,
+    "open_counts": OPEN_COUNT_SCHEMA,
 }
 
 
@@ -113,14 +113,17 @@ def period_changelog(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def current_timelines(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return sum_deltas(read_epochs(spark, tables.timeline_deltas, TIMELINE_DELTA_SCHEMA))
+    """The timeline table: the newest version of every room-hour that some
+    period still reaches."""
+    versions = read_epochs(spark, tables.timelines, TIMELINE_VERSION_SCHEMA, keep_epoch=True)
+    return (latest_versions(versions, TIMELINE_KEYS, ["reach", "occupancies"])
+            .where(F.col("reach") > 0).select(*TIMELINE_KEYS, "occupancies"))
 
 
 def open_presence(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Live count per room of periods entered and not left."""
-    d = read_epochs(spark, tables.open_deltas, OPEN_DELTA_SCHEMA)
-    return (d.groupBy("room_id").agg(F.sum("open_delta").alias("open_periods"))
-            .where(F.col("open_periods") > 0))
+    versions = read_epochs(spark, tables.open_counts, OPEN_COUNT_SCHEMA, keep_epoch=True)
+    return latest_versions(versions, ["room_id"], ["open_periods"]).where(F.col("open_periods") > 0)
 
 
 def ingested_events(spark: SparkSession, tables: StreamTables) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from roomflow.operators.periods import (
     PERIOD_COLUMNS, STATE_COLUMNS, event_states, merge_states, running_states,
 )
-from roomflow.operators.timelines import period_hours, timeline_deltas
+from roomflow.functions.time import SLOTS
+from roomflow.operators.timelines import TIMELINE_KEYS, period_hours, timeline_deltas, vector_columns
 from roomflow.sources.event_lines import classify_lines
-from roomflow.streaming.store import StreamTables, read_epochs, write_epoch
+from roomflow.streaming.store import StreamTables, latest_versions, read_epochs, write_epoch
 
 STATE_SCHEMA = T.StructType([
     T.StructField("corr_id", T.StringType()),
@@ -36,16 +37,20 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("end_ms", T.LongType()),
 ])
 
-TIMELINE_DELTA_SCHEMA = T.StructType([
+# Versioned timeline table: one row per (room, hour) touched in an epoch with
+# its full new vector; ``reach`` counts the periods reaching it and a row with
+# reach 0 is a tombstone.
+TIMELINE_VERSION_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()),
     T.StructField("hour_ms", T.LongType()),
     T.StructField("reach", T.LongType()),
     T.StructField("occupancies", T.ArrayType(T.IntegerType())),
 ])
 
-OPEN_DELTA_SCHEMA = T.StructType([
+# Versioned open-period counts per room (0 is a tombstone).
+OPEN_COUNT_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()),
-    T.StructField("open_delta", T.LongType()),
+    T.StructField("open_periods", T.LongType()),
 ])
 
 TIMELINES_CURRENT = "current"  # each period counts once, at its latest value
@@ -60,13 +65,43 @@ def _is_open(df: DataFrame):
     return F.col("start_ms").isNotNull() & F.col("end_ms").isNull()
 
 
+def upsert_timeline_versions(spark, path: str, epoch: int, deltas: DataFrame) -> None:
+    """Apply this epoch's signed timeline deltas to the versioned timeline
+    table: every touched (room, hour) gets a new version holding its current
+    vector and reach (a reach of 0 removes the row).  The previous versions
+    come only from earlier epochs, so a replayed epoch writes the same rows.
+    """
+    old = latest_versions(read_epochs(spark, path, TIMELINE_VERSION_SCHEMA, before=epoch, keep_epoch=True),
+                          TIMELINE_KEYS, ["reach", "occupancies"])
+    old = old.join(deltas.select(*TIMELINE_KEYS), [old[k].eqNullSafe(deltas[k]) for k in TIMELINE_KEYS],
+                   "left_semi")
+    parts = [t.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies"))) for t in (old, deltas)]
+    sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
+    merged = (parts[0].unionByName(parts[1]).groupBy(*TIMELINE_KEYS)
+              .agg(F.sum("reach").alias("reach"), F.array(*sums).alias("occupancies")))
+    write_epoch(merged, path, epoch)
+
+
+def upsert_open_counts(spark, path: str, epoch: int, deltas: DataFrame) -> None:
+    """Apply per-room changes of the open-period count to the versioned
+    count table (a count of 0 removes the room)."""
+    old = latest_versions(read_epochs(spark, path, OPEN_COUNT_SCHEMA, before=epoch, keep_epoch=True),
+                          ["room_id"], ["open_periods"])
+    old = old.join(deltas, old["room_id"].eqNullSafe(deltas["room_id"]), "left_semi")
+    merged = (old.select("room_id", F.col("open_periods").alias("_d"))
+              .unionByName(deltas.select("room_id", "_d"))
+              .groupBy("room_id").agg(F.sum("_d").cast("bigint").alias("open_periods")))
+    write_epoch(merged, path, epoch)
+
+
 class PeriodFoldSink:
     """Folds a micro-batch of decoded events into the stored periods.
 
     Writes, per epoch: the new fold state of every touched corr_id; the
     changelog (one row per data batch and corr_id touched, the value after
-    that data batch); optionally timeline deltas (``timelines`` is
-    ``"current"`` or ``"additive"``) and open-period count deltas.
+    that data batch); optionally new versions of the touched room-hours of
+    the timeline table (``timelines`` is ``"current"`` or ``"additive"``)
+    and of the per-room open-period counts.
     """
 
     def __init__(self, tables: StreamTables, timelines: str | None = TIMELINES_CURRENT,
@@ -100,16 +135,16 @@ class PeriodFoldSink:
             if self.timelines == TIMELINES_CURRENT:
                 hours = (_weighted_hours(new_states.select(*PERIOD_COLUMNS), 1)
                          .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
-                write_epoch(timeline_deltas(hours, F.col("_w")), t.timeline_deltas, epoch)
+                upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, F.col("_w")))
             elif self.timelines == TIMELINES_ADDITIVE:
-                write_epoch(timeline_deltas(_weighted_hours(changes, 1), F.col("_w")),
-                            t.timeline_deltas, epoch)
+                upsert_timeline_versions(spark, t.timelines, epoch,
+                                         timeline_deltas(_weighted_hours(changes, 1), F.col("_w")))
             if self.open_counts:
                 plus = new_states.where(_is_open(new_states)).select("room_id", F.lit(1).alias("_d"))
                 minus = old.where(_is_open(old)).select("room_id", F.lit(-1).alias("_d"))
                 deltas = (plus.unionByName(minus).groupBy("room_id")
-                          .agg(F.sum("_d").cast("bigint").alias("open_delta")))
-                write_epoch(deltas, t.open_deltas, epoch)
+                          .agg(F.sum("_d").cast("bigint").alias("_d")))
+                upsert_open_counts(spark, t.open_counts, epoch, deltas)
             write_epoch(new_states, t.period_states, epoch)
         finally:
             steps.unpersist()
@@ -142,7 +177,7 @@ class LineIngestSink:
 class ChangeFeedSink:
     """Maintains timelines from a stream of period values (a changelog),
     counting every corr_id once at its latest value: each epoch writes the
-    new values and the timeline delta (+new, -previous)."""
+    new values and upserts the touched room-hours (+new, -previous value)."""
 
     def __init__(self, tables: StreamTables):
         self.tables = tables
@@ -168,6 +203,6 @@ class ChangeFeedSink:
         hours = (_weighted_hours(changed.select(*PERIOD_COLUMNS), 1)
                  .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
         write_epoch(changed.select(*CHANGE_SCHEMA.fieldNames()), t.period_changes, epoch)
-        write_epoch(timeline_deltas(hours, F.col("_w")), t.timeline_deltas, epoch)
+        upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, F.col("_w")))
         changed.unpersist()
         fresh.unpersist()

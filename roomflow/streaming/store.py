@@ -18,9 +18,10 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType,
-                before: int | None = None) -> DataFrame:
+                before: int | None = None, keep_epoch: bool = False) -> DataFrame:
     """Rows of all epochs (or only those before ``before``), without the
-    epoch column.  A table not written yet reads as empty."""
+    epoch column unless ``keep_epoch``.  A table not written yet reads as
+    empty."""
     full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
@@ -28,7 +29,14 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType,
         df = spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
-    return df.drop(EPOCH)
+    return df if keep_epoch else df.drop(EPOCH)
+
+
+def latest_versions(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest version (largest epoch) of every key of a versioned table."""
+    newest = F.max_by(F.struct(*values), EPOCH)
+    return versions.groupBy(*keys).agg(newest.alias("_v")).select(
+        *keys, *[F.col("_v").getField(c).alias(c) for c in values])
 
 
 class StreamTables:
@@ -57,9 +65,9 @@ class StreamTables:
         return self.path("period_changes")
 
     @property
-    def timeline_deltas(self):
-        return self.path("timeline_deltas")
+    def timelines(self):
+        return self.path("timelines")
 
     @property
-    def open_deltas(self):
-        return self.path("open_deltas")
+    def open_counts(self):
+        return self.path("open_counts")
