@@ -71,15 +71,19 @@ def upsert_timeline_versions(spark, path: str, epoch: int, deltas: DataFrame) ->
     vector and reach (a reach of 0 removes the row).  The previous versions
     come only from earlier epochs, so a replayed epoch writes the same rows.
     """
-    old = latest_versions(read_epochs(spark, path, TIMELINE_VERSION_SCHEMA, before=epoch, keep_epoch=True),
-                          TIMELINE_KEYS, ["reach", "occupancies"])
-    old = old.join(deltas.select(*TIMELINE_KEYS), [old[k].eqNullSafe(deltas[k]) for k in TIMELINE_KEYS],
-                   "left_semi")
-    parts = [t.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies"))) for t in (old, deltas)]
-    sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
-    merged = (parts[0].unionByName(parts[1]).groupBy(*TIMELINE_KEYS)
-              .agg(F.sum("reach").alias("reach"), F.array(*sums).alias("occupancies")))
-    write_epoch(merged, path, epoch)
+    deltas = deltas.persist()
+    try:
+        old = latest_versions(read_epochs(spark, path, TIMELINE_VERSION_SCHEMA, before=epoch, keep_epoch=True),
+                              TIMELINE_KEYS, ["reach", "occupancies"])
+        old = old.join(deltas.select(*TIMELINE_KEYS), [old[k].eqNullSafe(deltas[k]) for k in TIMELINE_KEYS],
+                       "left_semi")
+        parts = [t.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies"))) for t in (old, deltas)]
+        sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
+        merged = (parts[0].unionByName(parts[1]).groupBy(*TIMELINE_KEYS)
+                  .agg(F.sum("reach").alias("reach"), F.array(*sums).alias("occupancies")))
+        write_epoch(merged, path, epoch)
+    finally:
+        deltas.unpersist()
 
 
 def upsert_open_counts(spark, path: str, epoch: int, deltas: DataFrame) -> None:
