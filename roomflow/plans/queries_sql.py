@@ -47,7 +47,9 @@ _STORED_TIMELINES = """stored_raw AS (
     AND json_type(timeline, '$.roomId') = 'VARCHAR'
     AND json_type(timeline, '$.sliceStartMillis') IN ('BIGINT', 'UBIGINT')
     AND json_type(timeline, '$.occupancies') = 'ARRAY'
-    AND json_array_length(timeline, '$.occupancies') = 60),
+    AND json_array_length(timeline, '$.occupancies') = 60
+    AND len(list_filter(json_extract(timeline, '$.occupancies[*]'),
+                        lambda x: json_type(x) NOT IN ('BIGINT', 'UBIGINT'))) = 0),
 stored_timelines AS (
   SELECT * FROM stored_raw
   WHERE occupancies IS NOT NULL AND len(list_filter(occupancies, lambda x: x IS NULL)) = 0)"""

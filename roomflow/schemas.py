@@ -91,12 +91,6 @@ PERIOD_PAYLOAD_JSON = T.StructType([
     T.StructField("endTme", T.LongType()),
 ])
 
-TIMELINE_PAYLOAD_JSON = T.StructType([
-    T.StructField("roomId", T.StringType()),
-    T.StructField("sliceStartMillis", T.LongType()),
-    T.StructField("occupancies", T.ArrayType(T.LongType())),
-])
-
 # The wire fields of one event line.  Every field is read as text so that the
 # decoder can apply its own checks (quoted or fractional times, odd types).
 EVENT_WIRE_JSON = T.StructType([

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomflow.functions.time import SLOTS
 from roomflow.functions.timeline import timeline_id
-from roomflow.schemas import PERIOD_PAYLOAD_JSON, TIMELINE_PAYLOAD_JSON
+from roomflow.schemas import PERIOD_PAYLOAD_JSON
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -50,23 +50,33 @@ def encode_presence(periods: DataFrame) -> DataFrame:
                           F.to_json(obj, {"ignoreNullFields": "false"}).alias("payload"))
 
 
+def _json_type(v: Column, path: str) -> Column:
+    """JSON type of the value at ``path`` (STRING, BIGINT, DOUBLE, ARRAY<...>,
+    VOID for null; null when absent)."""
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+
+
 def decode_timelines(stored: DataFrame, observation: Observation | None = None,
                      keep_id: bool = False) -> DataFrame:
     """Typed timelines from stored ``(id, timeline)`` rows.  A row decodes
-    when its JSON has a string roomId, an integer sliceStartMillis and
-    exactly 60 integer counts."""
-    t = F.from_json(F.col("timeline"), TIMELINE_PAYLOAD_JSON)
-    occ = t.getField("occupancies")
+    when its JSON is an object with a string roomId, an integer
+    sliceStartMillis and exactly 60 integer counts (each fitting an INT).
+
+    The text is parsed once into a VARIANT, whose value types are checked
+    exactly (a number where a string belongs is refused, not coerced).
+    """
+    v = F.try_parse_json(F.col("timeline"))
+    occ = F.try_variant_get(v, "$.occupancies", "array<bigint>")
     ok = F.coalesce(
-        F.json_object_keys(F.col("timeline")).isNotNull()
-        & t.getField("roomId").isNotNull()
-        & t.getField("sliceStartMillis").isNotNull()
+        (_json_type(v, "$.roomId") == "STRING")
+        & (_json_type(v, "$.sliceStartMillis") == "BIGINT")
+        & (_json_type(v, "$.occupancies") == "ARRAY<BIGINT>")
         & (F.size(occ) == SLOTS)
         & F.forall(occ, lambda x: x.isNotNull() & (x >= _INT_MIN) & (x <= _INT_MAX)),
         F.lit(False))
     df = _observe(stored.withColumn("_ok", ok), F.col("_ok"), observation)
-    cols = [t.getField("roomId").alias("room_id"),
-            t.getField("sliceStartMillis").alias("hour_ms"),
+    cols = [F.try_variant_get(v, "$.roomId", "string").alias("room_id"),
+            F.try_variant_get(v, "$.sliceStartMillis", "bigint").alias("hour_ms"),
             occ.cast("array<int>").alias("occupancies")]
     if keep_id:
         cols = [F.col("id")] + cols
