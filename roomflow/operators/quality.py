@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.time import DAY_MS, hour_floor
+from roomflow.operators.materialize import materialize
 from roomflow.operators.periods import is_enter
 
 EVENT_CONTENT = ["corr_id", "event_type", "user_id", "room_id", "time_ms"]
@@ -83,26 +84,38 @@ def period_anomalies(events: DataFrame, order: str = "seq") -> DataFrame:
     return (agg.select("corr_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))
 
 
+def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among all rows with a smaller
+    ``order`` (null for the first row).  ``order`` must be unique.
+
+    A distributed prefix scan: rows are range-partitioned on ``order`` into
+    balanced ranges (fixed once by materialising them); inside each range a
+    window takes the running maximum, and the maximum of all earlier ranges
+    comes from a summary with one row per range.  No task holds more than
+    one range, however the rows are spread over batches or keys.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, order).withColumn("_range", F.spark_partition_id()))
+    inner = (Window.partitionBy("_range").orderBy(order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rows = ranged.withColumn("_inner", F.max(value).over(inner))
+    summary = ranged.groupBy("_range").agg(F.max(value).alias("_rmax"), F.min(order).alias("_rmin"))
+    earlier = Window.orderBy("_rmin").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select("_range", F.max("_rmax").over(earlier).alias("_before"))
+    # ``before`` has one row per range: its size is the partition count.
+    return (rows.join(F.broadcast(before), "_range")
+            .withColumn(out, F.greatest("_inner", "_before"))
+            .drop("_range", "_inner", "_before"))
+
+
 def late_event_report(events: DataFrame, allowed_ms: int = 3_600_000) -> DataFrame:
     """Per micro-batch: events, events later than ``allowed_ms`` behind the
     newest event time already seen (by arrival order), and the largest
-    lateness.
-
-    The running maximum over all earlier arrivals is split in two: within a
-    batch, a window over that batch's rows; across batches, a running maximum
-    over one summary row per batch.  Batches arrive in order, so every row of
-    an earlier batch has a smaller seq.
-    """
-    w_in = (Window.partitionBy("batch_id").orderBy("seq")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    rows = events.select("batch_id", "seq", "time_ms",
-                         F.max("time_ms").over(w_in).alias("_in_batch"))
-    per_batch = events.groupBy("batch_id").agg(F.max("time_ms").alias("_bmax"), F.min("seq").alias("_s0"))
-    w_prev = Window.orderBy("_s0").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_batch.select("batch_id", F.max("_bmax").over(w_prev).alias("_before"))
-    newest = F.greatest("_in_batch", "_before")
-    lateness = F.when(newest.isNull(), F.lit(0)).otherwise(F.greatest(newest - F.col("time_ms"), F.lit(0)))
-    return (rows.join(before, "batch_id").select("batch_id", lateness.cast("bigint").alias("_late"))
+    lateness.  Re-sent copies count as rows."""
+    newest = running_max_before(events.select("batch_id", "seq", "time_ms"), "seq", "time_ms", "_newest")
+    lateness = (F.when(F.col("_newest").isNull(), F.lit(0))
+                .otherwise(F.greatest(F.col("_newest") - F.col("time_ms"), F.lit(0))))
+    return (newest.select("batch_id", lateness.cast("bigint").alias("_late"))
             .groupBy("batch_id").agg(
                 F.count(F.lit(1)).alias("events"),
                 F.count_if(F.col("_late") > allowed_ms).alias("late_events"),
