@@ -91,3 +91,10 @@ def weekly_occupancy_profile(timelines: DataFrame) -> DataFrame:
                  F.max("peak").alias("peak"))
             .select("room_id", "weekday", "hour_of_day", "hours",
                     (F.col("_pm") / (F.col("hours") * 60.0)).alias("avg_occupancy"), "peak"))
+
+
+def occupancy_histogram(timelines: DataFrame) -> DataFrame:
+    """Per room: how many counted minutes had each occupancy level (minutes
+    of hours without a row are not counted)."""
+    return (timelines.select("room_id", F.explode("occupancies").alias("occupancy"))
+            .groupBy("room_id", "occupancy").agg(F.count(F.lit(1)).alias("minutes")))

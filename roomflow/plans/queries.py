@@ -226,6 +226,10 @@ def busiest_hours_per_room(spark, tables_dir, k: int = 3):
     return occupancy.busiest_hours_per_room(timelines(spark, tables_dir), k)
 
 
+def occupancy_histogram(spark, tables_dir):
+    return occupancy.occupancy_histogram(timelines(spark, tables_dir))
+
+
 def weekly_occupancy_profile(spark, tables_dir):
     return occupancy.weekly_occupancy_profile(timelines(spark, tables_dir))
 
@@ -272,6 +276,10 @@ def room_co_presence(spark, tables_dir):
     return contacts.room_co_presence(periods(spark, tables_dir))
 
 
+def distinct_people_timelines(spark, tables_dir):
+    return contacts.distinct_people_timelines(periods(spark, tables_dir))
+
+
 def contact_trace_hops(spark, tables_dir, index_user: str = CONTACT_INDEX_USER,
                        min_minutes: int = CONTACT_MIN_MINUTES, max_hops: int = CONTACT_MAX_HOPS):
     return contacts.contact_trace_hops(periods(spark, tables_dir), index_user, min_minutes, max_hops)

@@ -338,6 +338,10 @@ SELECT room_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER
        max(list_max(occupancies)) AS peak
 FROM t GROUP BY ALL"""
 
+OCCUPANCY_HISTOGRAM = f"""WITH {_PERIODS}, {_TIMELINES}
+SELECT room_id, occupancy, count(*) AS minutes
+FROM (SELECT room_id, unnest(occupancies) AS occupancy FROM timelines) GROUP BY ALL"""
+
 USER_VISIT_SUMMARY = f"""WITH {_PERIODS}, {_VISITS}
 SELECT user_id, count(*) AS visits, CAST(sum(end_ms - start_ms) AS BIGINT) AS total_ms,
        count(DISTINCT room_id) AS rooms, min(start_ms) AS first_start_ms, max(end_ms) AS last_end_ms
@@ -412,6 +416,17 @@ shared AS (
   FROM mins a JOIN mins b ON a.room_id = b.room_id AND a.m = b.m AND a.user_id < b.user_id
   GROUP BY ALL)"""
 
+DISTINCT_PEOPLE_TIMELINES = f"""WITH {_PERIODS}, {_VISITS}, {_SHARED},
+keys AS (
+  SELECT DISTINCT room_id, m // 60 * {H} AS hour_ms FROM mins),
+per_minute AS (
+  SELECT room_id, m, count(*) AS n FROM mins GROUP BY ALL)
+SELECT k.room_id, k.hour_ms,
+       list(CAST(coalesce(p.n, 0) AS INTEGER) ORDER BY r.i) AS people
+FROM keys k CROSS JOIN range(60) r(i)
+LEFT JOIN per_minute p ON p.room_id = k.room_id AND p.m = k.hour_ms // {M} + r.i
+GROUP BY k.room_id, k.hour_ms"""
+
 ROOM_CO_PRESENCE = f"""WITH {_PERIODS}, {_VISITS}, {_SHARED}
 SELECT room_id, user_a, user_b, shared_minutes FROM shared"""
 
