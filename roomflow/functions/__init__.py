@@ -7,5 +7,5 @@ from roomflow.functions.time import (
 )
 from roomflow.functions.timeline import (
     add_presence, array_sum, clip_to_hour, count_above, first_index_of_max,
-    occupancy_counts, overlaps_hour, timeline_csv_line, timeline_id, zero_vector,
+    occupancy_counts, overlaps_hour, timeline_csv_line, timeline_id, vector_sums, zero_vector,
 )

@@ -25,17 +25,32 @@ def overlaps_hour(start: Column, end: Column, hour: Column) -> Column:
     return (start < hour + HOUR_MS) & (end >= hour)
 
 
-def occupancy_counts(lo: Column, hi: Column, weight: Column | None = None) -> list[Column]:
-    """60 aggregate expressions: for each minute i, how many rows have
-    ``lo <= i <= hi`` (optionally summing ``weight`` instead of counting)."""
-    out = []
-    for i in range(SLOTS):
-        covers = (lo <= i) & (hi >= i)
-        if weight is None:
-            out.append(F.count_if(covers))
-        else:
-            out.append(F.sum(F.when(covers, weight).otherwise(0)))
-    return out
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def occupancy_counts(lo: str, hi: str, weight: str | None = None) -> Column:
+    """Aggregate expression: the 60-entry INT array whose entry i counts the
+    rows with ``lo <= i <= hi`` (or sums column ``weight`` over them).
+
+    Built as one SQL expression, so defining it costs a single call into the
+    JVM rather than one per minute.
+    """
+    lo, hi = _q(lo), _q(hi)
+    if weight is None:
+        parts = [f"CAST(count_if({lo} <= {i} AND {hi} >= {i}) AS INT)" for i in range(SLOTS)]
+    else:
+        w = _q(weight)
+        parts = [f"CAST(sum(CASE WHEN {lo} <= {i} AND {hi} >= {i} THEN {w} ELSE 0 END) AS INT)"
+                 for i in range(SLOTS)]
+    return F.expr("array(" + ", ".join(parts) + ")")
+
+
+def vector_sums(vector: str) -> Column:
+    """Aggregate expression: the minute-by-minute sum of a column of
+    60-entry vectors, as one 60-entry INT array."""
+    v = _q(vector)
+    return F.expr("array(" + ", ".join(f"CAST(sum({v}[{i}]) AS INT)" for i in range(SLOTS)) + ")")
 
 
 def zero_vector() -> Column:

@@ -9,11 +9,11 @@ aggregated on the map side, so a busy room costs one pre-aggregated row per
 map partition and hour rather than one row per period.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import HOUR_MS, SLOTS, hour_floor, hour_floor_in_zone
-from roomflow.functions.timeline import clip_to_hour, occupancy_counts
+from roomflow.functions.time import HOUR_MS, hour_floor, hour_floor_in_zone
+from roomflow.functions.timeline import clip_to_hour, occupancy_counts, vector_sums
 
 TIMELINE_KEYS = ["room_id", "hour_ms"]
 
@@ -48,16 +48,15 @@ def period_hours(periods: DataFrame, zone: str | None = None,
                           lo.alias("first_minute"), hi.alias("last_minute"))
 
 
-def hourly_timelines(hours: DataFrame, weight: Column | None = None) -> DataFrame:
+def hourly_timelines(hours: DataFrame, weight: str | None = None) -> DataFrame:
     """Group period-hours by (room, hour) into 60 per-minute counts.
 
     ``room_id`` is compared exactly and null forms its own group.  ``weight``
-    (e.g. +1/-1 for change deltas) is summed instead of counting rows.
+    names a column (e.g. +1/-1 for change deltas) summed instead of counting
+    rows.
     """
-    lo, hi = F.col("first_minute"), F.col("last_minute")
-    counts = occupancy_counts(lo, hi, weight)
-    return (hours.groupBy(*TIMELINE_KEYS)
-            .agg(F.array(*[c.cast("int") for c in counts]).alias("occupancies")))
+    counts = occupancy_counts("first_minute", "last_minute", weight)
+    return hours.groupBy(*TIMELINE_KEYS).agg(counts.alias("occupancies"))
 
 
 def timelines_from_periods(periods: DataFrame, zone: str | None = None) -> DataFrame:
@@ -66,27 +65,20 @@ def timelines_from_periods(periods: DataFrame, zone: str | None = None) -> DataF
     return hourly_timelines(period_hours(periods, zone=zone, keep=()))
 
 
-def vector_columns(occupancies: Column) -> list[Column]:
-    """Split a 60-entry vector into 60 BIGINT columns ``m0..m59``."""
-    return [occupancies.getItem(i).cast("bigint").alias(f"m{i}") for i in range(SLOTS)]
-
-
 def add_timelines(*tables: DataFrame) -> DataFrame:
     """Add several timeline tables minute by minute, per (room, hour).
 
-    One shuffle: every input is split into 60 columns, unioned and summed
-    with map-side partial aggregation.  A key in any input appears in the
-    result; missing sides count as zeros.
+    One shuffle: the inputs are unioned and their vectors summed entry by
+    entry with map-side partial aggregation.  A key in any input appears in
+    the result; missing sides count as zeros.
     """
-    parts = [t.select(*TIMELINE_KEYS, *vector_columns(F.col("occupancies"))) for t in tables]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
-    return union.groupBy(*TIMELINE_KEYS).agg(F.array(*sums).alias("occupancies"))
+    union = tables[0].select(*TIMELINE_KEYS, "occupancies")
+    for t in tables[1:]:
+        union = union.unionByName(t.select(*TIMELINE_KEYS, "occupancies"))
+    return union.groupBy(*TIMELINE_KEYS).agg(vector_sums("occupancies").alias("occupancies"))
 
 
-def timeline_deltas(hours: DataFrame, weight: Column) -> DataFrame:
+def timeline_deltas(hours: DataFrame, weight: str) -> DataFrame:
     """Signed change of timelines from weighted period-hours (+1 for a
     period value that now counts, -1 for one that no longer does).
 
@@ -94,9 +86,7 @@ def timeline_deltas(hours: DataFrame, weight: Column) -> DataFrame:
     a room-hour exists while its summed reach is positive, which keeps the
     all-zero rows of inverted periods and drops rows no period reaches.
     """
-    lo, hi = F.col("first_minute"), F.col("last_minute")
-    counts = occupancy_counts(lo, hi, weight)
+    counts = occupancy_counts("first_minute", "last_minute", weight)
     return (hours.groupBy(*TIMELINE_KEYS)
-            .agg(F.sum(weight).cast("bigint").alias("reach"),
-                 F.array(*[c.cast("int") for c in counts]).alias("occupancies")))
+            .agg(F.sum(weight).cast("bigint").alias("reach"), counts.alias("occupancies")))
 

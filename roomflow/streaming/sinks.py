@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomflow.functions.time import SLOTS
+from roomflow.functions.timeline import vector_sums
 from roomflow.operators.periods import (
     PERIOD_COLUMNS, STATE_COLUMNS, event_states, merge_states, running_states,
 )
-from roomflow.operators.timelines import TIMELINE_KEYS, period_hours, timeline_deltas, vector_columns
+from roomflow.operators.timelines import TIMELINE_KEYS, period_hours, timeline_deltas
 from roomflow.sources.event_lines import classify_lines
 from roomflow.streaming.store import StreamTables, latest_versions, read_epochs, write_epoch
 
@@ -77,10 +77,10 @@ def upsert_timeline_versions(spark, path: str, epoch: int, deltas: DataFrame) ->
                               TIMELINE_KEYS, ["reach", "occupancies"])
         old = old.join(deltas.select(*TIMELINE_KEYS), [old[k].eqNullSafe(deltas[k]) for k in TIMELINE_KEYS],
                        "left_semi")
-        parts = [t.select(*TIMELINE_KEYS, "reach", *vector_columns(F.col("occupancies"))) for t in (old, deltas)]
-        sums = [F.sum(f"m{i}").cast("int") for i in range(SLOTS)]
-        merged = (parts[0].unionByName(parts[1]).groupBy(*TIMELINE_KEYS)
-                  .agg(F.sum("reach").alias("reach"), F.array(*sums).alias("occupancies")))
+        both = (old.select(*TIMELINE_KEYS, "reach", "occupancies")
+                .unionByName(deltas.select(*TIMELINE_KEYS, "reach", "occupancies")))
+        merged = (both.groupBy(*TIMELINE_KEYS)
+                  .agg(F.sum("reach").alias("reach"), vector_sums("occupancies").alias("occupancies")))
         write_epoch(merged, path, epoch)
     finally:
         deltas.unpersist()
@@ -139,10 +139,10 @@ class PeriodFoldSink:
             if self.timelines == TIMELINES_CURRENT:
                 hours = (_weighted_hours(new_states.select(*PERIOD_COLUMNS), 1)
                          .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
-                upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, F.col("_w")))
+                upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
             elif self.timelines == TIMELINES_ADDITIVE:
                 upsert_timeline_versions(spark, t.timelines, epoch,
-                                         timeline_deltas(_weighted_hours(changes, 1), F.col("_w")))
+                                         timeline_deltas(_weighted_hours(changes, 1), "_w"))
             if self.open_counts:
                 plus = new_states.where(_is_open(new_states)).select("room_id", F.lit(1).alias("_d"))
                 minus = old.where(_is_open(old)).select("room_id", F.lit(-1).alias("_d"))
@@ -207,6 +207,6 @@ class ChangeFeedSink:
         hours = (_weighted_hours(changed.select(*PERIOD_COLUMNS), 1)
                  .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
         write_epoch(changed.select(*CHANGE_SCHEMA.fieldNames()), t.period_changes, epoch)
-        upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, F.col("_w")))
+        upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
         changed.unpersist()
         fresh.unpersist()
