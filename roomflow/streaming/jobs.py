@@ -109,7 +109,11 @@ def current_periods(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def period_changelog(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return read_epochs(spark, tables.period_changes, CHANGE_SCHEMA)
+    """One row per data batch and corr_id: the period's value after that
+    batch.  Should a data batch arrive split over several micro-batches, the
+    row written last (which has seen all of it) is kept."""
+    versions = read_epochs(spark, tables.period_changes, CHANGE_SCHEMA, keep_epoch=True)
+    return latest_versions(versions, ["batch_id", "corr_id"], ["user_id", "room_id", "start_ms", "end_ms"])
 
 
 def current_timelines(spark: SparkSession, tables: StreamTables) -> DataFrame:
