@@ -22,9 +22,14 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_line_files(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """New text files arriving in ``folder`` as a stream of lines.  Lines
-    appended to a file already read are not picked up."""
+    """New text files arriving in ``folder`` as a stream of lines, with the
+    same columns as ``read_line_files``.  Lines appended to a file already
+    read are not picked up."""
     r = spark.readStream.format("text")
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.load(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    return r.load(folder).select(
+        F.lit(None).cast("bigint").alias("seq"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        "value")
