@@ -5,7 +5,8 @@
   python -m roomflow ingest TABLES_DIR EVENTS_OUT REJECTS_OUT
   python -m roomflow list                          list queries and jobs
 
-Without ``--master`` the session takes its master from spark-submit.
+Without ``--master`` the session takes its master from spark-submit.  An
+existing output folder is an error unless ``--overwrite`` is given.
 """
 
 import argparse
@@ -26,6 +27,7 @@ def main(argv=None):
     p = argparse.ArgumentParser(prog="roomflow")
     p.add_argument("--master")
     p.add_argument("--shuffle-partitions", type=int)
+    p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     sub = p.add_subparsers(dest="cmd", required=True)
     q = sub.add_parser("query")
     q.add_argument("name")
@@ -46,15 +48,16 @@ def main(argv=None):
         print("jobs:", " ".join(sorted(jobs.JOBS)))
         return
     logging.basicConfig(level=logging.INFO)
+    mode = "overwrite" if a.overwrite else "errorifexists"
     spark = build_session(a.master, shuffle_partitions=a.shuffle_partitions)
     if a.cmd == "query":
         if a.name not in _query_names():
             raise SystemExit(f"unknown query {a.name}")
-        write_table(getattr(queries, a.name)(spark, a.tables_dir), a.out)
+        write_table(getattr(queries, a.name)(spark, a.tables_dir), a.out, mode=mode)
     elif a.cmd == "job":
-        jobs.JOBS[a.name](spark, a.tables_dir, a.out)
+        jobs.JOBS[a.name](spark, a.tables_dir, a.out, mode=mode)
     elif a.cmd == "ingest":
-        jobs.ingest_lines(spark, a.tables_dir, a.events_out, a.rejects_out)
+        jobs.ingest_lines(spark, a.tables_dir, a.events_out, a.rejects_out, mode=mode)
     return spark
 
 

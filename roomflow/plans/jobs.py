@@ -1,6 +1,7 @@
 """Batch jobs that write tables: the query plans of ``queries.py`` with a
 sink.  Each job reads whole input tables from ``tables_dir`` and writes its
-output to ``out`` (Parquet unless stated), replacing what was there.
+output to ``out`` (Parquet unless stated).  An existing output is an error
+unless ``mode="overwrite"`` is passed.
 """
 
 import logging
@@ -17,55 +18,56 @@ from roomflow.sources.timeline_csv import export_timelines_csv
 log = logging.getLogger("roomflow.jobs")
 
 
-def write_presence(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_presence(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Fold location_events into the typed presence table."""
-    write_table(Q.presence_periods(spark, tables_dir), out)
+    write_table(Q.presence_periods(spark, tables_dir), out, mode=mode)
 
 
-def write_timelines(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Count location_events' periods into the hourly timeline table."""
-    write_table(Q.batch_events_to_timelines(spark, tables_dir), out)
+    write_table(Q.batch_events_to_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_presence_payloads(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_presence_payloads(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Write the key/JSON presence table of the folded periods."""
-    write_table(Q.encode_presence_payloads(spark, tables_dir), out)
+    write_table(Q.encode_presence_payloads(spark, tables_dir), out, mode=mode)
 
 
-def write_timeline_payloads(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_timeline_payloads(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Write the key/JSON timeline table of the computed timelines."""
-    write_table(Q.encode_timeline_payloads(spark, tables_dir), out)
+    write_table(Q.encode_timeline_payloads(spark, tables_dir), out, mode=mode)
 
 
-def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: str) -> None:
+def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Recover the timeline table from the stored presence table alone,
     logging how many stored rows could not be decoded."""
     obs = Observation("presence_decode")
     periods = PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs)
     from roomflow.operators.timelines import timelines_from_periods
-    write_table(timelines_from_periods(periods), out)
+    write_table(timelines_from_periods(periods), out, mode=mode)
     log.info("presence rows read %(rows)s, skipped %(skipped)s", obs.get)
 
 
-def decode_presence_table(spark: SparkSession, tables_dir: str, out: str) -> dict:
+def decode_presence_table(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> dict:
     """Typed periods from the stored presence table; returns the counts of
     rows read and skipped."""
     obs = Observation("presence_decode")
-    write_table(PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs), out)
+    write_table(PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs), out, mode=mode)
     log.info("presence rows read %(rows)s, skipped %(skipped)s", obs.get)
     return obs.get
 
 
-def decode_timeline_table(spark: SparkSession, tables_dir: str, out: str) -> dict:
+def decode_timeline_table(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> dict:
     """Typed timelines from the stored timeline table; returns the counts of
     rows read and skipped."""
     obs = Observation("timeline_decode")
-    write_table(PL.decode_timelines(read_table(spark, tables_dir, "room_timelines"), observation=obs), out)
+    write_table(PL.decode_timelines(read_table(spark, tables_dir, "room_timelines"), observation=obs), out, mode=mode)
     log.info("timeline rows read %(rows)s, skipped %(skipped)s", obs.get)
     return obs.get
 
 
-def ingest_lines(spark: SparkSession, tables_dir: str, out_events: str, out_rejects: str) -> None:
+def ingest_lines(spark: SparkSession, tables_dir: str, out_events: str, out_rejects: str,
+                 mode: str = "errorifexists") -> None:
     """Decode event_lines into the typed events table and the rejects
     (quarantine) table; the lines are decoded once and both outputs written
     from the cached result."""
@@ -73,41 +75,41 @@ def ingest_lines(spark: SparkSession, tables_dir: str, out_events: str, out_reje
     try:
         write_table(c.where(F.col("_kind") == "event").select(
             "seq", "file_name", "line_no", "event_id", "corr_id", "event_type",
-            "user_id", "room_id", "time_ms"), out_events)
+            "user_id", "room_id", "time_ms"), out_events, mode=mode)
         write_table(c.where(F.col("_kind") == "reject").select(
-            "seq", "file_name", "line_no", "value", "reason"), out_rejects)
+            "seq", "file_name", "line_no", "value", "reason"), out_rejects, mode=mode)
     finally:
         c.unpersist()
 
 
-def write_event_json_lines(spark: SparkSession, tables_dir: str, out: str) -> None:
+def write_event_json_lines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Write location_events as JSON-lines text files (wire format)."""
-    Q.encode_events(spark, tables_dir).select("value").write.mode("overwrite").text(out)
+    Q.encode_events(spark, tables_dir).select("value").write.mode(mode).text(out)
 
 
-def export_csv(spark: SparkSession, tables_dir: str, out: str) -> None:
+def export_csv(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Export the computed timelines as headerless 62-column CSV."""
-    export_timelines_csv(Q.batch_events_to_timelines(spark, tables_dir), out)
+    export_timelines_csv(Q.batch_events_to_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_dedup_events(spark: SparkSession, tables_dir: str, out: str) -> None:
-    write_table(Q.dedup_location_events(spark, tables_dir), out)
+def write_dedup_events(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.dedup_location_events(spark, tables_dir), out, mode=mode)
 
 
-def write_latest_snapshot(spark: SparkSession, tables_dir: str, out: str) -> None:
-    write_table(Q.latest_period_snapshot(spark, tables_dir), out)
+def write_latest_snapshot(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.latest_period_snapshot(spark, tables_dir), out, mode=mode)
 
 
-def write_upserted_periods(spark: SparkSession, tables_dir: str, out: str) -> None:
-    write_table(Q.upsert_periods(spark, tables_dir), out)
+def write_upserted_periods(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.upsert_periods(spark, tables_dir), out, mode=mode)
 
 
-def write_upserted_timelines(spark: SparkSession, tables_dir: str, out: str) -> None:
-    write_table(Q.upsert_timelines(spark, tables_dir), out)
+def write_upserted_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.upsert_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_added_timelines(spark: SparkSession, tables_dir: str, out: str) -> None:
-    write_table(Q.add_periods_to_timelines(spark, tables_dir), out)
+def write_added_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.add_periods_to_timelines(spark, tables_dir), out, mode=mode)
 
 
 JOBS = {

@@ -16,10 +16,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write a table as Parquet.  With ``partition_by`` only the partitions
-    present in ``df`` are replaced, so re-running a batch rewrites exactly
-    its own output (replay-safe)."""
+def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> None:
+    """Write a table as Parquet.  By default an existing table at ``path``
+    is an error; pass ``mode="overwrite"`` to replace it on purpose.  With
+    ``partition_by`` and overwrite, only the partitions present in ``df`` are
+    replaced."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -27,5 +28,6 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
 
 
 def reset_table(spark: SparkSession, path: str, schema) -> None:
-    """Replace a table with an empty one of the given schema."""
+    """Replace a table with an empty one of the given schema (only on an
+    explicit request: this discards the table's rows)."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)

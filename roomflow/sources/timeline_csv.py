@@ -35,9 +35,10 @@ def from_wide(wide: DataFrame) -> DataFrame:
                        F.array(*[F.col(f"m{i}") for i in range(SLOTS)]).alias("occupancies"))
 
 
-def export_timelines_csv(timelines: DataFrame, path: str) -> None:
-    """Write timelines as headerless CSV part files (replacing ``path``)."""
-    to_wide(timelines).write.mode("overwrite").option("header", "false").csv(path)
+def export_timelines_csv(timelines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write timelines as headerless CSV part files; an existing ``path`` is
+    an error unless ``mode="overwrite"``."""
+    to_wide(timelines).write.mode(mode).option("header", "false").csv(path)
 
 
 def import_timelines_csv(spark: SparkSession, path: str) -> DataFrame:
