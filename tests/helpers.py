@@ -28,5 +28,5 @@ def events_df(spark, rows):
 def write_tables(tmp_dir, **tables):
     """Write DataFrames as ``<name>.parquet`` under ``tmp_dir``."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(str(tmp_dir), f"{name}.parquet"))
+        df.write.parquet(os.path.join(str(tmp_dir), f"{name}.parquet"))
     return str(tmp_dir)
