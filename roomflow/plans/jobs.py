@@ -18,27 +18,32 @@ from roomflow.sources.timeline_csv import export_timelines_csv
 log = logging.getLogger("roomflow.jobs")
 
 
-def write_presence(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_presence(spark: SparkSession, tables_dir: str, out: str,
+                   mode: str = "errorifexists") -> None:
     """Fold location_events into the typed presence table."""
     write_table(Q.presence_periods(spark, tables_dir), out, mode=mode)
 
 
-def write_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_timelines(spark: SparkSession, tables_dir: str, out: str,
+                    mode: str = "errorifexists") -> None:
     """Count location_events' periods into the hourly timeline table."""
     write_table(Q.batch_events_to_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_presence_payloads(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_presence_payloads(spark: SparkSession, tables_dir: str, out: str,
+                            mode: str = "errorifexists") -> None:
     """Write the key/JSON presence table of the folded periods."""
     write_table(Q.encode_presence_payloads(spark, tables_dir), out, mode=mode)
 
 
-def write_timeline_payloads(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_timeline_payloads(spark: SparkSession, tables_dir: str, out: str,
+                            mode: str = "errorifexists") -> None:
     """Write the key/JSON timeline table of the computed timelines."""
     write_table(Q.encode_timeline_payloads(spark, tables_dir), out, mode=mode)
 
 
-def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: str,
+                                    mode: str = "errorifexists") -> None:
     """Recover the timeline table from the stored presence table alone,
     logging how many stored rows could not be decoded."""
     obs = Observation("presence_decode")
@@ -48,20 +53,24 @@ def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: s
     log.info("presence rows read %(rows)s, skipped %(skipped)s", obs.get)
 
 
-def decode_presence_table(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> dict:
+def decode_presence_table(spark: SparkSession, tables_dir: str, out: str,
+                          mode: str = "errorifexists") -> dict:
     """Typed periods from the stored presence table; returns the counts of
     rows read and skipped."""
     obs = Observation("presence_decode")
-    write_table(PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs), out, mode=mode)
+    decoded = PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs)
+    write_table(decoded, out, mode=mode)
     log.info("presence rows read %(rows)s, skipped %(skipped)s", obs.get)
     return obs.get
 
 
-def decode_timeline_table(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> dict:
+def decode_timeline_table(spark: SparkSession, tables_dir: str, out: str,
+                          mode: str = "errorifexists") -> dict:
     """Typed timelines from the stored timeline table; returns the counts of
     rows read and skipped."""
     obs = Observation("timeline_decode")
-    write_table(PL.decode_timelines(read_table(spark, tables_dir, "room_timelines"), observation=obs), out, mode=mode)
+    decoded = PL.decode_timelines(read_table(spark, tables_dir, "room_timelines"), observation=obs)
+    write_table(decoded, out, mode=mode)
     log.info("timeline rows read %(rows)s, skipped %(skipped)s", obs.get)
     return obs.get
 
@@ -82,33 +91,40 @@ def ingest_lines(spark: SparkSession, tables_dir: str, out_events: str, out_reje
         c.unpersist()
 
 
-def write_event_json_lines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_event_json_lines(spark: SparkSession, tables_dir: str, out: str,
+                           mode: str = "errorifexists") -> None:
     """Write location_events as JSON-lines text files (wire format)."""
     Q.encode_events(spark, tables_dir).select("value").write.mode(mode).text(out)
 
 
-def export_csv(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def export_csv(spark: SparkSession, tables_dir: str, out: str,
+               mode: str = "errorifexists") -> None:
     """Export the computed timelines as headerless 62-column CSV."""
     export_timelines_csv(Q.batch_events_to_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_dedup_events(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_dedup_events(spark: SparkSession, tables_dir: str, out: str,
+                       mode: str = "errorifexists") -> None:
     write_table(Q.dedup_location_events(spark, tables_dir), out, mode=mode)
 
 
-def write_latest_snapshot(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_latest_snapshot(spark: SparkSession, tables_dir: str, out: str,
+                          mode: str = "errorifexists") -> None:
     write_table(Q.latest_period_snapshot(spark, tables_dir), out, mode=mode)
 
 
-def write_upserted_periods(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_upserted_periods(spark: SparkSession, tables_dir: str, out: str,
+                           mode: str = "errorifexists") -> None:
     write_table(Q.upsert_periods(spark, tables_dir), out, mode=mode)
 
 
-def write_upserted_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_upserted_timelines(spark: SparkSession, tables_dir: str, out: str,
+                             mode: str = "errorifexists") -> None:
     write_table(Q.upsert_timelines(spark, tables_dir), out, mode=mode)
 
 
-def write_added_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+def write_added_timelines(spark: SparkSession, tables_dir: str, out: str,
+                          mode: str = "errorifexists") -> None:
     write_table(Q.add_periods_to_timelines(spark, tables_dir), out, mode=mode)
 
 
