@@ -53,10 +53,18 @@ def hour_floor_in_zone(t: Column, zone: str) -> Column:
     """Instant at which ``t``'s local hour began in ``zone``.
 
     The local wall clock is ``t + offset(t)``; its hour is floored and the
-    same offset taken off again.  Using the offset at ``t`` itself keeps the
-    two copies of a repeated hour apart when clocks go back, which rebuilding
-    the instant from local fields would not.
+    same offset taken off again.  Where the clocks changed since then, the hour
+    began with the change, which is found to the minute.
     """
     off = _zone_offset_ms(t, zone)
-    local = t + off
-    return floor_to(local, HOUR_MS) - off
+    start = floor_to(t + off, HOUR_MS) - off
+    minutes = F.sequence(start, t, _lit(MINUTE_MS))
+    changed = F.get(F.filter(minutes, lambda m: _zone_offset_ms(m, zone) == off), 0)
+    return F.when(_zone_offset_ms(start, zone) == off, start).otherwise(F.coalesce(changed, t))
+
+
+def next_hour_in_zone(hour: Column, zone: str) -> Column:
+    """When the local hour that began at ``hour`` ends: after an hour, or
+    earlier if the clocks change by half an hour."""
+    half = hour_floor_in_zone(hour + HOUR_MS // 2, zone)
+    return F.when(half > hour, half).otherwise(hour + HOUR_MS)

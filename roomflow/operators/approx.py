@@ -13,6 +13,8 @@ from roomflow.operators.visits import duration, visit_days
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Any item with over 1/1000 of all rows is among the most frequent the sketch names.
+MAX_FREQUENT, TRACKED_ITEMS = 1000, 10_000
 
 
 def approx_daily_unique_visitors(periods: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -36,12 +38,13 @@ def approx_dwell_quantiles(periods: DataFrame, accuracy: int = QUANTILE_ACCURACY
 def frequent_badges(events: DataFrame, support: float = 0.005) -> DataFrame:
     """Badges with at least ``support`` of all events that name a badge.
 
-    Per-badge counts are an exact, partially aggregated group-by (memory per
-    task is bounded by the hash map, which spills), so the estimate equals
-    the true count and the support cut is exact; the total is a scalar
-    subquery rather than a join.
+    A frequent-items sketch of bounded size finds the candidates, at most
+    ``MAX_FREQUENT``; only those are then counted, so no task keeps a counter
+    for every badge.
     """
     named = events.where(F.col("user_id").isNotNull())
-    total = named.select(F.count(F.lit(1))).scalar()
-    counts = named.groupBy("user_id").agg(F.count(F.lit(1)).alias("events_estimate"))
-    return counts.where(F.col("events_estimate") >= F.lit(support) * total)
+    found = named.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(user_id, {MAX_FREQUENT}, {TRACKED_ITEMS})").alias("top")).first()
+    candidates = [x["item"] for x in found["top"] or []]
+    return (named.where(F.col("user_id").isin(candidates)).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("events_estimate"))
+            .where(F.col("events_estimate") >= support * found["total"]))

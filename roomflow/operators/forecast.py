@@ -32,30 +32,30 @@ def hourly_history(timelines: DataFrame) -> DataFrame:
                         (array_sum(F.col("occupancies")) / 60.0).alias("mean_occupancy"))
 
 
-def fit_profile(history: DataFrame, as_of_ms: F.Column | None = None, decay: float = 0.5) -> DataFrame:
-    """Per (room, hour of week): decayed mean occupancy and history depth.
-    ``as_of_ms`` defaults to each room's last hour."""
-    last = history.groupBy("room_id").agg(F.max("hour_ms").alias("_last"))
-    h = history.join(last, "room_id")
-    age_weeks = F.floor((F.col("_last") - F.col("hour_ms")) / WEEK_MS)
-    weight = F.pow(F.lit(decay), age_weeks)
-    return (h.groupBy("room_id", _slot_of_week(F.col("hour_ms")).alias("_slot"))
+def fit_profile(history: DataFrame, as_of_ms: int, decay: float = 0.5) -> DataFrame:
+    """Per (room, hour of week): decayed mean occupancy and history depth, from
+    the hours up to ``as_of_ms``."""
+    past = history.where(F.col("hour_ms") <= as_of_ms)
+    weight = F.pow(F.lit(decay), F.floor((F.lit(as_of_ms) - F.col("hour_ms")) / WEEK_MS))
+    return (past.groupBy("room_id", _slot_of_week(F.col("hour_ms")).alias("_slot"))
             .agg((F.sum(weight * F.col("mean_occupancy")) / F.sum(weight)).alias("forecast_occupancy"),
-                 F.count(F.lit(1)).alias("history_weeks"),
-                 F.first("_last").alias("_last")))
+                 F.count(F.lit(1)).alias("history_weeks")))
 
 
 def occupancy_forecast(timelines: DataFrame, horizon_hours: int = HOURS_PER_WEEK,
-                       decay: float = 0.5) -> DataFrame:
-    """Forecast of mean minute occupancy for each of a room's next
-    ``horizon_hours`` hours after its last counted hour."""
-    profile = fit_profile(hourly_history(timelines), decay=decay)
-    ahead = (profile.select("room_id", "_last").distinct()
-             .select("room_id", F.explode(F.sequence(F.col("_last") + HOUR_MS,
-                                                     F.col("_last") + horizon_hours * HOUR_MS,
-                                                     F.lit(HOUR_MS).cast("bigint"))).alias("hour_ms")))
-    ahead = ahead.withColumn("_slot", _slot_of_week(F.col("hour_ms")))
-    return (ahead.join(profile.drop("_last"), ["room_id", "_slot"], "left")
-            .select("room_id", "hour_ms",
+                       decay: float = 0.5, as_of_ms: int | None = None) -> DataFrame:
+    """Forecast of mean minute occupancy for the ``horizon_hours`` hours after
+    ``as_of_ms``, the same for all rooms; by default the last counted hour of
+    any room."""
+    if as_of_ms is None:
+        as_of_ms = timelines.agg(F.max("hour_ms")).first()[0] or 0
+    as_of_ms -= as_of_ms % HOUR_MS
+    profile = fit_profile(hourly_history(timelines), as_of_ms, decay)
+    hours = F.sequence(F.lit(as_of_ms + HOUR_MS), F.lit(as_of_ms + horizon_hours * HOUR_MS), F.lit(HOUR_MS).cast("bigint"))
+    ahead = (profile.select("room_id").distinct().select("room_id", F.explode(hours).alias("hour_ms"))
+             .withColumn("_slot", _slot_of_week(F.col("hour_ms"))))
+    same = ahead["room_id"].eqNullSafe(profile["room_id"]) & (ahead["_slot"] == profile["_slot"])
+    return (ahead.join(profile, same, "left")
+            .select(ahead["room_id"], "hour_ms",
                     F.coalesce("forecast_occupancy", F.lit(0.0)).alias("forecast_occupancy"),
                     F.coalesce("history_weeks", F.lit(0)).cast("bigint").alias("history_weeks")))

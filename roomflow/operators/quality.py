@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.time import DAY_MS, hour_floor
-from roomflow.operators.materialize import materialize
 from roomflow.operators.periods import is_enter
 
+BLOCK_ROWS = 1_000_000
 EVENT_CONTENT = ["corr_id", "event_type", "user_id", "room_id", "time_ms"]
 EVENT_COLUMNS = ["seq", "batch_id", "received_at", "event_id", *EVENT_CONTENT]
 
@@ -86,26 +86,19 @@ def period_anomalies(events: DataFrame, order: str = "seq") -> DataFrame:
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among all rows with a smaller
-    ``order`` (null for the first row).  ``order`` must be unique.
+    ``order`` (null for the first row).  ``order`` must be a unique integer.
 
-    A distributed prefix scan: rows are range-partitioned on ``order`` into
-    balanced ranges (fixed once by materialising them); inside each range a
-    window takes the running maximum, and the maximum of all earlier ranges
-    comes from a summary with one row per range.  No task holds more than
-    one range, however the rows are spread over batches or keys.
+    Rows fall into blocks of ``BLOCK_ROWS`` consecutive numbers, so no block
+    holds more rows than that.  Inside a block a window takes the running
+    maximum; that of all earlier blocks comes from a summary with one row each.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(parts, order).withColumn("_range", F.spark_partition_id()))
-    inner = (Window.partitionBy("_range").orderBy(order)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    rows = ranged.withColumn("_inner", F.max(value).over(inner))
-    summary = ranged.groupBy("_range").agg(F.max(value).alias("_rmax"), F.min(order).alias("_rmin"))
-    earlier = Window.orderBy("_rmin").rowsBetween(Window.unboundedPreceding, -1)
-    before = summary.select("_range", F.max("_rmax").over(earlier).alias("_before"))
-    # ``before`` has one row per range: its size is the partition count.
-    return (rows.join(F.broadcast(before), "_range")
-            .withColumn(out, F.greatest("_inner", "_before"))
-            .drop("_range", "_inner", "_before"))
+    blocks = df.withColumn("_block", F.floor(F.col(order) / BLOCK_ROWS))
+    inner = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (blocks.groupBy("_block").agg(F.max(value).alias("_newest"))
+              .select("_block", F.max("_newest").over(earlier).alias("_before")))
+    return (blocks.withColumn("_inner", F.max(value).over(inner)).join(before, "_block")
+            .withColumn(out, F.greatest("_inner", "_before")).drop("_block", "_inner", "_before"))
 
 
 def late_event_report(events: DataFrame, allowed_ms: int = 3_600_000) -> DataFrame:

@@ -12,7 +12,7 @@ map partition and hour rather than one row per period.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import HOUR_MS, hour_floor, hour_floor_in_zone
+from roomflow.functions.time import HOUR_MS, hour_floor, hour_floor_in_zone, next_hour_in_zone
 from roomflow.functions.timeline import clip_to_hour, occupancy_counts, vector_sums
 
 TIMELINE_KEYS = ["room_id", "hour_ms"]
@@ -31,19 +31,20 @@ def period_hours(periods: DataFrame, zone: str | None = None,
     start, end = F.col("start_ms"), F.col("end_ms")
     floor = (lambda c: hour_floor_in_zone(c, zone)) if zone else hour_floor
     h0, h1 = floor(start), floor(end)
+    hours = F.sequence("_h0", "_h1", F.lit(HOUR_MS // 2 if zone else HOUR_MS).cast("bigint"))
+    if zone:
+        # A local hour lasts at least half an hour, so half-hour steps miss none.
+        hours = F.array_distinct(F.transform(hours, lambda t: hour_floor_in_zone(t, zone)))
     reached = (periods
                .where(start.isNotNull() & end.isNotNull())
                .select(*keep, "room_id", "start_ms", "end_ms",
                        h0.alias("_h0"), h1.alias("_h1"))
                .where(F.col("_h0") <= F.col("_h1"))
-               .select(*keep, "room_id", "start_ms", "end_ms",
-                       F.explode(F.sequence("_h0", "_h1", F.lit(HOUR_MS).cast("bigint")))
-                       .alias("hour_ms")))
+               .select(*keep, "room_id", "start_ms", "end_ms", F.explode(hours).alias("hour_ms")))
+    hour = F.col("hour_ms")
     if zone:
-        # Re-anchor each generated hour on the local clock (a no-op unless an
-        # offset change falls inside the period).
-        reached = reached.withColumn("hour_ms", hour_floor_in_zone(F.col("hour_ms"), zone))
-    lo, hi = clip_to_hour(start, end, F.col("hour_ms"))
+        end = F.least(end, next_hour_in_zone(hour, zone) - 1)
+    lo, hi = clip_to_hour(start, end, hour)
     return reached.select(*keep, "hour_ms", "room_id",
                           lo.alias("first_minute"), hi.alias("last_minute"))
 

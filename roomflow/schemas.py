@@ -70,17 +70,6 @@ TIMELINES = T.StructType([
     T.StructField("occupancies", T.ArrayType(T.IntegerType())),
 ])
 
-# Key/JSON storage form of periods and timelines.
-PRESENCE_PAYLOADS = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("payload", T.StringType()),
-])
-
-TIMELINE_PAYLOADS = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("timeline", T.StringType()),
-])
-
 # The JSON payload of a stored period.  ``endTme`` is the historical spelling
 # of the stored format and must be kept for compatibility.
 PERIOD_PAYLOAD_JSON = T.StructType([
@@ -103,9 +92,3 @@ EVENT_WIRE_JSON = T.StructType([
 ])
 
 EVENT_WIRE_FIELDS = ["id", "corrId", "eventType", "userId", "roomId", "time"]
-
-# Exported timeline CSV: no header, roomId, startTime and the 60 counts.
-TIMELINE_CSV = T.StructType(
-    [T.StructField("roomId", T.StringType()), T.StructField("startTime", T.LongType())]
-    + [T.StructField(f"m{i}", T.IntegerType()) for i in range(60)]
-)

@@ -13,6 +13,7 @@ generation with no Python on the data path.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomflow.functions.json import is_json_object
 from roomflow.schemas import EVENT_WIRE_FIELDS, EVENT_WIRE_JSON
 
 EVENT_TYPES = ["ENTER", "LEAVE"]
@@ -42,7 +43,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     raw_time = wire.getField("time")
     time_ms = _time_ms(raw_time)
     reason = (F.when(value.rlike(r"^\s*$"), F.lit(REASON_BLANK))
-              .when(keys.isNull(), F.lit(REASON_NOT_OBJECT))
+              .when(~is_json_object(value), F.lit(REASON_NOT_OBJECT))
               .when(unknown > 0, F.lit(REASON_UNKNOWN_FIELD))
               .when(wire.getField("corrId").isNull(), F.lit(REASON_NO_CORR_ID))
               .when(etype.isNotNull() & ~etype.isin(*EVENT_TYPES), F.lit(REASON_BAD_TYPE))

@@ -11,6 +11,7 @@ to count them while the job runs, without a second pass.
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from roomflow.functions.json import is_json_object
 from roomflow.functions.time import SLOTS
 from roomflow.functions.timeline import timeline_id
 from roomflow.schemas import PERIOD_PAYLOAD_JSON
@@ -30,7 +31,7 @@ def decode_presence(presence: DataFrame, observation: Observation | None = None)
     id column; the payload's own id is ignored.  Null and unparseable
     payloads are skipped."""
     p = F.from_json(F.col("payload"), PERIOD_PAYLOAD_JSON)
-    ok = F.coalesce(F.json_object_keys(F.col("payload")).isNotNull(), F.lit(False))
+    ok = is_json_object(F.col("payload"))
     df = _observe(presence.withColumn("_ok", ok), F.col("_ok"), observation)
     return df.where("_ok").select(
         F.col("id").alias("corr_id"),
@@ -67,7 +68,7 @@ def decode_timelines(stored: DataFrame, observation: Observation | None = None,
     """
     v = F.try_parse_json(F.col("timeline"))
     occ = F.try_variant_get(v, "$.occupancies", "array<bigint>")
-    ok = F.coalesce(
+    ok = is_json_object(F.col("timeline")) & F.coalesce(
         (_json_type(v, "$.roomId") == "STRING")
         & (_json_type(v, "$.sliceStartMillis") == "BIGINT")
         & (_json_type(v, "$.occupancies") == "ARRAY<BIGINT>")

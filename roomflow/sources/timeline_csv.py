@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.functions.time import SLOTS
-from roomflow.schemas import TIMELINE_CSV
 
 _INT = r"^-?[0-9]+$"
 
@@ -15,32 +14,42 @@ def parse_timeline_csv_lines(lines: DataFrame) -> DataFrame:
     60 integer counts; empty or short lines are skipped."""
     f = F.split(F.col("value"), ",", -1)
     counts = F.slice(f, 3, SLOTS)
-    ok = F.coalesce((F.size(f) == SLOTS + 2) & f.getItem(1).rlike(_INT)
+    ok = F.coalesce((F.size(f) == SLOTS + 2) & F.get(f, 1).rlike(_INT)
                     & F.forall(counts, lambda x: x.rlike(_INT)), F.lit(False))
     return (lines.where(ok)
-            .select(f.getItem(0).alias("room_id"),
-                    f.getItem(1).cast("bigint").alias("hour_ms"),
-                    counts.cast("array<int>").alias("occupancies")))
+            .select(F.get(f, 0).alias("room_id"),
+                    F.get(f, 1).try_cast("bigint").alias("hour_ms"),
+                    F.transform(counts, lambda x: x.try_cast("int")).alias("occupancies"))
+            .where(F.col("hour_ms").isNotNull() & F.forall("occupancies", lambda x: x.isNotNull())))
 
 
-def to_wide(timelines: DataFrame) -> DataFrame:
-    """62 scalar columns: roomId, startTime, m0..m59."""
-    return timelines.select(
-        F.col("room_id").alias("roomId"), F.col("hour_ms").alias("startTime"),
-        *[F.col("occupancies").getItem(i).alias(f"m{i}") for i in range(SLOTS)])
+def csv_records(timelines: DataFrame) -> DataFrame:
+    """``room_id, hour_ms, value``: each timeline as one CSV record.
 
-
-def from_wide(wide: DataFrame) -> DataFrame:
-    return wide.select(F.col("roomId").alias("room_id"), F.col("startTime").alias("hour_ms"),
-                       F.array(*[F.col(f"m{i}") for i in range(SLOTS)]).alias("occupancies"))
+    The room id keeps its case and spaces.  It stands in double quotes only if
+    it holds a comma, a quote or a line break; a null room is an empty pair of
+    quotes, an empty one an empty field.
+    """
+    room = F.col("room_id")
+    quoted = F.concat(F.lit('"'), F.replace(room, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = F.when(room.isNull(), '""').when(room.rlike('[,"\\r\\n]'), quoted).otherwise(room)
+    return timelines.select("room_id", "hour_ms", F.concat_ws(
+        ",", field, F.col("hour_ms").cast("string"), F.col("occupancies").cast("array<string>")).alias("value"))
 
 
 def export_timelines_csv(timelines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write timelines as headerless CSV part files; an existing ``path`` is
     an error unless ``mode="overwrite"``."""
-    to_wide(timelines).write.mode(mode).option("header", "false").csv(path)
+    csv_records(timelines).select("value").write.mode(mode).text(path)
 
 
 def import_timelines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a timeline CSV export back with the fixed 62-column schema."""
-    return from_wide(spark.read.schema(TIMELINE_CSV).option("header", "false").csv(path))
+    """Read an export back.  Short lines and lines with a start or count that is
+    no number of its type are skipped."""
+    columns = ["room_id", "hour_ms", *[f"m{i}" for i in range(SLOTS)]]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    counts = F.array(*[F.col(c).try_cast("int") for c in columns[2:]])
+    room = F.when(F.col("room_id").isNull(), "").when(F.col("room_id") != "", F.col("room_id"))
+    return (rows.select(room.alias("room_id"), F.col("hour_ms").try_cast("bigint").alias("hour_ms"), counts.alias("occupancies"))
+            .where(F.col("hour_ms").isNotNull() & F.forall("occupancies", lambda x: x.isNotNull())))

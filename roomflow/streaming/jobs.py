@@ -97,7 +97,9 @@ def reset_tables(spark: SparkSession, tables: StreamTables) -> None:
     pair it with a new checkpoint."""
     for name, schema in _EPOCH_TABLES.items():
         empty = spark.createDataFrame([], schema).withColumn("epoch", F.lit(None).cast("bigint"))
-        empty.write.mode("overwrite").partitionBy("epoch").parquet(tables.path(name))
+        # Static: a session that overwrites only the partitions written would keep every old row.
+        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("epoch").parquet(tables.path(name)))
 
 
 # --- current views --------------------------------------------------------

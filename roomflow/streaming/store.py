@@ -25,7 +25,9 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
