@@ -3,6 +3,9 @@
   python -m roomflow query NAME TABLES_DIR OUT     run a query, write Parquet
   python -m roomflow job NAME TABLES_DIR OUT       run a batch job
   python -m roomflow ingest TABLES_DIR EVENTS_OUT REJECTS_OUT
+  python -m roomflow ingest-files FOLDER OUT       text event files to periods and timelines
+  python -m roomflow stream EVENTS_DIR TABLES CHECKPOINT [--every "1 minute"]
+  python -m roomflow reset TABLES                  empty a streaming job's tables
   python -m roomflow list                          list queries and jobs
 
 Without ``--master`` the session takes its master from spark-submit.  An
@@ -15,6 +18,8 @@ import logging
 from roomflow.plans import jobs, queries
 from roomflow.session import build_session
 from roomflow.sources.tables import write_table
+from roomflow.streaming import jobs as streaming
+from roomflow.streaming.store import StreamTables
 
 
 def _query_names():
@@ -41,6 +46,16 @@ def main(argv=None):
     i.add_argument("tables_dir")
     i.add_argument("events_out")
     i.add_argument("rejects_out")
+    f = sub.add_parser("ingest-files")
+    f.add_argument("folder")
+    f.add_argument("out")
+    t = sub.add_parser("stream", help="fold arriving event files into periods and timelines")
+    t.add_argument("events_dir")
+    t.add_argument("tables")
+    t.add_argument("checkpoint")
+    t.add_argument("--every", help="keep running at this interval; else stop when all files are read")
+    r = sub.add_parser("reset", help="empty a streaming job's tables; start it with a new checkpoint then")
+    r.add_argument("tables")
     sub.add_parser("list")
     a = p.parse_args(argv)
     if a.cmd == "list":
@@ -58,6 +73,13 @@ def main(argv=None):
         jobs.JOBS[a.name](spark, a.tables_dir, a.out, mode=mode)
     elif a.cmd == "ingest":
         jobs.ingest_lines(spark, a.tables_dir, a.events_out, a.rejects_out, mode=mode)
+    elif a.cmd == "ingest-files":
+        jobs.ingest_event_files(spark, a.folder, a.out, mode=mode)
+    elif a.cmd == "stream":
+        streaming.run_to_end(streaming.presence_job(
+            spark, a.events_dir, StreamTables(a.tables), a.checkpoint, available_now=not a.every, processing_time=a.every))
+    elif a.cmd == "reset":
+        streaming.reset_tables(spark, StreamTables(a.tables))
     return spark
 
 

@@ -98,3 +98,13 @@ def occupancy_histogram(timelines: DataFrame) -> DataFrame:
     of hours without a row are not counted)."""
     return (timelines.select("room_id", F.explode("occupancies").alias("occupancy"))
             .groupBy("room_id", "occupancy").agg(F.count(F.lit(1)).alias("minutes")))
+
+
+def room_capacity_alerts(timelines: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Every minute in which a room held more people than its capacity."""
+    known = capacities.where(F.col("capacity").isNotNull()).select("room_id", "capacity")
+    over = timelines.join(known, "room_id").where(F.array_max("occupancies") > F.col("capacity"))
+    return (over.select("room_id", "hour_ms", "capacity", F.posexplode("occupancies").alias("_minute", "occupancy"))
+            .where(F.col("occupancy") > F.col("capacity"))
+            .select("room_id", (F.col("hour_ms") + F.col("_minute") * 60_000).alias("minute_ms"), "occupancy", "capacity",
+                    (F.col("occupancy") - F.col("capacity")).alias("excess")))

@@ -93,6 +93,20 @@ def presence_periods(events: DataFrame, order: str = "seq") -> DataFrame:
     )
 
 
+def periods_by_time(events: DataFrame) -> DataFrame:
+    """Periods of events without an arrival order, such as lines of plain files.
+
+    The latest times set the bounds; person and room come from the earliest
+    event, ties going to the smallest event id.  Repeating or reordering events
+    changes nothing.
+    """
+    enter = is_enter(F.col("event_type"))
+    first = F.min(F.struct("time_ms", "event_id", "room_id", "user_id"))
+    return events.groupBy("corr_id").agg(
+        first.getField("user_id").alias("user_id"), first.getField("room_id").alias("room_id"),
+        F.max(F.when(enter, F.col("time_ms"))).alias("start_ms"), F.max(F.when(~enter, F.col("time_ms"))).alias("end_ms"))
+
+
 def complete_periods(periods: DataFrame) -> DataFrame:
     """Periods with both bounds; inverted ones (end before start) stay."""
     return periods.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())

@@ -6,12 +6,15 @@ unless ``mode="overwrite"`` is passed.
 
 import logging
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roomflow.operators.periods import periods_by_time
+from roomflow.operators.timelines import timelines_from_periods
 from roomflow.plans import queries as Q
 from roomflow.sources import payloads as PL
-from roomflow.sources.event_lines import classify_lines
+from roomflow.sources.event_lines import classify_lines, decode_event_lines, rejected_event_lines
+from roomflow.sources.line_files import read_line_files
 from roomflow.sources.tables import read_table, write_table
 from roomflow.sources.timeline_csv import export_timelines_csv
 
@@ -128,6 +131,16 @@ def write_added_timelines(spark: SparkSession, tables_dir: str, out: str,
     write_table(Q.add_periods_to_timelines(spark, tables_dir), out, mode=mode)
 
 
+def ingest_event_files(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Plain text files of JSON event lines to the tables ``presence``,
+    ``timelines`` and ``rejects`` below ``out``; returns the timelines."""
+    lines = read_line_files(spark, folder)
+    write_table(rejected_event_lines(lines).drop("seq", "line_no"), f"{out}/rejects", mode=mode)
+    write_table(periods_by_time(decode_event_lines(lines)), f"{out}/presence", mode=mode)
+    write_table(timelines_from_periods(spark.read.parquet(f"{out}/presence")), f"{out}/timelines", mode=mode)
+    return spark.read.parquet(f"{out}/timelines")
+
+
 JOBS = {
     "presence": write_presence,
     "timelines": write_timelines,

@@ -7,7 +7,7 @@ and every query runs over whole tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomflow.operators import approx, contacts, forecast, occupancy, quality, series, visits
+from roomflow.operators import approx, contacts, forecast, occupancy, quality, series, sessions, visits
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -15,7 +15,7 @@ from roomflow.operators.timelines import timelines_from_periods
 from roomflow.sources import event_lines as EL
 from roomflow.sources import payloads as PL
 from roomflow.sources.tables import read_table
-from roomflow.sources.timeline_csv import parse_timeline_csv_lines
+from roomflow.sources.timeline_csv import csv_records, parse_timeline_csv_lines
 
 FOLD_COLUMNS = ["seq", "corr_id", "event_type", "user_id", "room_id", "time_ms"]
 
@@ -397,3 +397,25 @@ def hourly_arrivals(spark, tables_dir):
 def user_first_last_seen(spark, tables_dir):
     """Per badge: first and last event time, distinct events and rooms."""
     return quality.user_first_last_seen(location_events(spark, tables_dir))
+
+
+# --- sessions, capacities, exchange ----------------------------------------
+
+def visit_sessions(spark, tables_dir):
+    """Each person's visits joined where the gap between them is short."""
+    return sessions.visit_sessions(periods(spark, tables_dir))
+
+
+def estimate_missing_exits(spark, tables_dir):
+    """When people who never badged out probably left."""
+    return sessions.estimate_missing_exits(periods(spark, tables_dir))
+
+
+def room_capacity_alerts(spark, tables_dir):
+    """Minutes in which a room held more people than its capacity."""
+    return occupancy.room_capacity_alerts(timelines(spark, tables_dir), read_table(spark, tables_dir, "room_capacities"))
+
+
+def timeline_csv_records(spark, tables_dir):
+    """All stored timelines as records of the CSV export."""
+    return csv_records(stored_timelines(spark, tables_dir))

@@ -500,3 +500,20 @@ FROM first GROUP BY ALL"""
 USER_FIRST_LAST_SEEN = """SELECT user_id, min(time_ms) AS first_ms, max(time_ms) AS last_ms,
        count(DISTINCT event_id) AS events, count(DISTINCT room_id) AS rooms
 FROM location_events WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+VISIT_SESSIONS = f"""WITH {_PERIODS},
+v AS (SELECT * FROM periods WHERE start_ms <= end_ms AND user_id IS NOT NULL),
+marked AS (SELECT *, max(end_ms) OVER (PARTITION BY user_id ORDER BY start_ms, corr_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM v),
+numbered AS (SELECT *, sum(CASE WHEN start_ms - before >= 600000 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY user_id ORDER BY start_ms, corr_id ROWS UNBOUNDED PRECEDING) AS s FROM marked),
+stays AS (SELECT user_id, s, room_id, min(start_ms) AS a, max(end_ms) AS b, count(*) AS n FROM numbered GROUP BY ALL)
+SELECT user_id, min(a) AS session_start_ms, max(b) AS session_end_ms, CAST(sum(n) AS BIGINT) AS visits,
+       coalesce(list(room_id ORDER BY a, room_id) FILTER (WHERE room_id IS NOT NULL), []) AS rooms
+FROM stays GROUP BY user_id, s"""
+
+ROOM_CAPACITY_ALERTS = f"""WITH {_PERIODS}, {_timelines("periods")},
+minutes AS (SELECT room_id, hour_ms + 60000 * (i - 1) AS minute_ms, occupancies[i] AS occupancy
+            FROM timelines, range(1, 61) r(i))
+SELECT room_id, minute_ms, occupancy, capacity, occupancy - capacity AS excess
+FROM minutes JOIN room_capacities USING (room_id) WHERE occupancy > capacity"""

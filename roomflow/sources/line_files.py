@@ -10,9 +10,8 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 
     Empty lines are kept (they count as empty, not as rejects, when
     decoded).  The text source carries no line numbers or arrival sequence,
-    so ``seq`` and ``line_no`` are null; use the decoded events for
-    order-insensitive work, or land lines in a table with their arrival
-    position for folding.
+    so ``seq`` and ``line_no`` are null; fold the decoded events with
+    ``periods_by_time``, which needs no order.
     """
     return spark.read.text(path).select(
         F.lit(None).cast("bigint").alias("seq"),

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from roomflow.functions.time import SLOTS
 
 _INT = r"^-?[0-9]+$"
+# What the reader makes of an empty pair of quotes, to tell it from an empty field.
+_NO_ROOM = "\x00"
 
 
 def parse_timeline_csv_lines(lines: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def import_timelines_csv(spark: SparkSession, path: str) -> DataFrame:
     no number of its type are skipped."""
     columns = ["room_id", "hour_ms", *[f"m{i}" for i in range(SLOTS)]]
     rows = (spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("emptyValue", _NO_ROOM).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     counts = F.array(*[F.col(c).try_cast("int") for c in columns[2:]])
-    room = F.when(F.col("room_id").isNull(), "").when(F.col("room_id") != "", F.col("room_id"))
+    room = F.when(F.col("room_id").isNull(), "").when(F.col("room_id") != _NO_ROOM, F.col("room_id"))
     return (rows.select(room.alias("room_id"), F.col("hour_ms").try_cast("bigint").alias("hour_ms"), counts.alias("occupancies"))
             .where(F.col("hour_ms").isNotNull() & F.forall("occupancies", lambda x: x.isNotNull())))

@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ["location_events", "event_lines", "presence", "room_timelines", "period_updates",
-          "timeline_csv", "period_requests", "timeline_requests"]
+          "timeline_csv", "period_requests", "timeline_requests", "room_capacities"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
