@@ -56,7 +56,7 @@ def start(source: DataFrame, sink, checkpoint: str, available_now: bool = True,
 
 def presence_job(spark: SparkSession, events_folder: str, tables: StreamTables, checkpoint: str,
                  timelines: str | None = TIMELINES_CURRENT, open_counts: bool = False,
-                 files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
+                 files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Decoded events (``location_events`` rows) -> stored periods, the
     per-batch period changelog, and optionally timelines and open counts."""
     src = read_stream(spark, events_folder, LOCATION_EVENTS, files_per_trigger)
@@ -70,7 +70,7 @@ def legacy_presence_job(spark, events_folder, tables, checkpoint, **kw) -> Strea
 
 
 def line_ingest_job(spark: SparkSession, lines_folder: str, tables: StreamTables, checkpoint: str,
-                    fold: bool = False, files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
+                    fold: bool = False, files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Raw event lines -> typed events and rejects; with ``fold`` also the
     stored periods and timelines."""
     src = read_stream(spark, lines_folder, EVENT_LINES, files_per_trigger)
@@ -79,7 +79,7 @@ def line_ingest_job(spark: SparkSession, lines_folder: str, tables: StreamTables
 
 
 def change_feed_job(spark: SparkSession, updates_folder: str, tables: StreamTables, checkpoint: str,
-                    files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
+                    files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """A stream of period values -> timelines counting each corr_id once."""
     src = read_stream(spark, updates_folder, PERIOD_UPDATES, files_per_trigger)
     return start(src, ChangeFeedSink(tables), checkpoint, **trigger)
