@@ -23,6 +23,7 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 # Peers below this number are joined with those of other sources, then languages.
 MIN_PEERS = 100
 CORE_SHARE, STEPS = 0.75, 4
+BROADCAST_GROUPS = 50_000
 REJECT_PROBABILITY = 1e-6
 # Differences this small never matter, however much the peers agree.
 VECTOR = {"word_length": 0.08, "symbols": 0.05, "repeated_lines": 0.1, "repeated_words": 0.1}
@@ -95,7 +96,16 @@ def measured(rows: DataFrame, estimates: DataFrame) -> DataFrame:
             rest = rest - F.col(f"factor_{i}{j}") * F.col(f"_z{j}")
         joined = joined.withColumn(f"_z{i}", rest / F.col(f"factor_{i}{i}"))
         solved.append(F.pow(F.col(f"_z{i}"), 2))
-    return joined.withColumn("distance", reduce(Column.__add__, solved)).select(*rows.columns, "distance")
+    limit = [c for c in estimates.columns if c == "limit"]
+    return joined.withColumn("distance", reduce(Column.__add__, solved)).select(*rows.columns, *limit, "distance")
+
+
+def _to_join(groups: DataFrame) -> DataFrame:
+    """A table with a row for each group, stored and sent to all tasks if its
+    size allows: one group can hold much of all rows and must not be gathered
+    for the join."""
+    table = stored(groups, "peer-groups")
+    return F.broadcast(table) if table.count() <= BROADCAST_GROUPS else table
 
 
 def _first_estimates(rows: DataFrame) -> DataFrame:
@@ -137,10 +147,11 @@ def peer_estimates(rows: DataFrame) -> DataFrame:
     widen = CORE_SHARE / (1 - chi_square_tail(edge, degrees + 2))
     estimates = _first_estimates(rows)
     for _ in range(STEPS):
-        seen = measured(rows, stored(estimates, "peer-estimates"))
-        limits = seen.groupBy("peers").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        estimates = _estimates(seen.join(limits, "peers").where(F.col("distance") <= F.col("limit")), widen)
-    return stored(estimates, "peer-estimates")
+        known = _to_join(estimates)
+        limits = measured(rows, known).groupBy("peers").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
+        core = measured(rows, _to_join(known.join(limits, "peers"))).where(F.col("distance") <= F.col("limit"))
+        estimates = _estimates(core, widen)
+    return _to_join(estimates)
 
 
 def with_peers(rows: DataFrame) -> DataFrame:
@@ -151,7 +162,7 @@ def with_peers(rows: DataFrame) -> DataFrame:
     by_lang = sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang"))
     peers = (F.when(F.col("n") >= MIN_PEERS, F.concat(F.lit("source "), "_source"))
              .when(F.col("n_lang") >= MIN_PEERS, F.concat(F.lit("language "), "_lang")).otherwise("all"))
-    names = stored(sizes.join(by_lang, "_lang").select("_source", peers.alias("peers")), "peers")
+    names = _to_join(sizes.join(by_lang, "_lang").select("_source", peers.alias("peers")))
     return rows.withColumns(keys).join(names, "_source").drop("_source", "_lang")
 
 
