@@ -4,6 +4,7 @@
   python -m roomflow job NAME TABLES_DIR OUT       run a batch job
   python -m roomflow ingest TABLES_DIR EVENTS_OUT REJECTS_OUT
   python -m roomflow ingest-files FOLDER OUT       text event files to periods and timelines
+  python -m roomflow refresh TABLES_DIR UPDATES_DIR OUT   stored tables plus period changes
   python -m roomflow stream EVENTS_DIR TABLES CHECKPOINT [--every "1 minute"]
   python -m roomflow reset TABLES                  empty a streaming job's tables
   python -m roomflow list                          list queries and jobs
@@ -49,6 +50,10 @@ def main(argv=None):
     f = sub.add_parser("ingest-files")
     f.add_argument("folder")
     f.add_argument("out")
+    u = sub.add_parser("refresh", help="apply period changes to the stored tables; OUT is the next run's TABLES_DIR")
+    u.add_argument("tables_dir")
+    u.add_argument("updates_dir")
+    u.add_argument("out")
     t = sub.add_parser("stream", help="fold arriving event files into periods and timelines")
     t.add_argument("events_dir")
     t.add_argument("tables")
@@ -75,6 +80,8 @@ def main(argv=None):
         jobs.ingest_lines(spark, a.tables_dir, a.events_out, a.rejects_out, mode=mode)
     elif a.cmd == "ingest-files":
         jobs.ingest_event_files(spark, a.folder, a.out, mode=mode)
+    elif a.cmd == "refresh":
+        jobs.refresh_stored_tables(spark, a.tables_dir, a.updates_dir, a.out, mode=mode)
     elif a.cmd == "stream":
         streaming.run_to_end(streaming.presence_job(
             spark, a.events_dir, StreamTables(a.tables), a.checkpoint, available_now=not a.every, processing_time=a.every))

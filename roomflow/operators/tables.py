@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomflow.functions.time import SLOTS
-from roomflow.operators.periods import PERIOD_COLUMNS
-from roomflow.operators.timelines import TIMELINE_KEYS, add_timelines
+from roomflow.functions.timeline import occupancy_counts
+from roomflow.operators.periods import PERIOD_COLUMNS, latest_values
+from roomflow.operators.timelines import TIMELINE_KEYS, add_timelines, period_hours
 
 _PERIOD_VALUES = ["user_id", "room_id", "start_ms", "end_ms"]
 
@@ -50,6 +51,34 @@ def add_to_timelines(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return add_timelines(stored, fresh)
 
 
+def changed_values(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Old and current value of every corr_id of a period changelog."""
+    current = latest_values(updates)
+    old = stored.join(current.select("corr_id"), "corr_id", "left_semi")
+    return old.select(*PERIOD_COLUMNS).unionByName(current.select(*PERIOD_COLUMNS))
+
+
+def refresh_timelines(stored: DataFrame, periods: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored timelines with every (room, hour) that a value in ``changed``
+    reaches counted anew from all ``periods``.
+
+    A room-hour that no period reaches any more loses its row; the others stay
+    as stored.  Repeating it changes nothing.  The changed keys travel as rows
+    of the same aggregation that counts the minutes, so a busy room is combined
+    before the shuffle and no join meets it.
+    """
+    counted = period_hours(periods, keep=()).withColumn("_changed", F.lit(False))
+    marks = period_hours(changed, keep=()).select(
+        *TIMELINE_KEYS, F.lit(None).cast("int").alias("first_minute"),
+        F.lit(None).cast("int").alias("last_minute"), F.lit(True).alias("_changed"))
+    fresh = (counted.unionByName(marks).groupBy(*TIMELINE_KEYS)
+             .agg(F.bool_or("_changed").alias("_changed"), F.count("first_minute").alias("_reach"),
+                  occupancy_counts("first_minute", "last_minute").alias("occupancies"))
+             .where("_changed")
+             .select(*TIMELINE_KEYS, F.when(F.col("_reach") > 0, F.col("occupancies")).alias("occupancies")))
+    return upsert_timelines(stored, fresh).where(F.col("occupancies").isNotNull())
+
+
 def lookup_periods(requests: DataFrame, periods: DataFrame) -> DataFrame:
     """One answer per request: the period whose corr_id equals the requested
     key exactly, or ``found = false`` and nulls."""

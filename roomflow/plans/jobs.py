@@ -9,13 +9,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roomflow.operators import tables as TB
 from roomflow.operators.periods import periods_by_time
 from roomflow.operators.timelines import timelines_from_periods
 from roomflow.plans import queries as Q
 from roomflow.sources import payloads as PL
 from roomflow.sources.event_lines import classify_lines, decode_event_lines, rejected_event_lines
 from roomflow.sources.line_files import read_line_files
-from roomflow.sources.tables import read_table, write_table
+from roomflow.sources.tables import read_table, table_path, write_table
 from roomflow.sources.timeline_csv import export_timelines_csv
 
 log = logging.getLogger("roomflow.jobs")
@@ -51,7 +52,6 @@ def rebuild_timelines_from_presence(spark: SparkSession, tables_dir: str, out: s
     logging how many stored rows could not be decoded."""
     obs = Observation("presence_decode")
     periods = PL.decode_presence(read_table(spark, tables_dir, "presence"), observation=obs)
-    from roomflow.operators.timelines import timelines_from_periods
     write_table(timelines_from_periods(periods), out, mode=mode)
     log.info("presence rows read %(rows)s, skipped %(skipped)s", obs.get)
 
@@ -141,6 +141,25 @@ def ingest_event_files(spark: SparkSession, folder: str, out: str, mode: str = "
     return spark.read.parquet(f"{out}/timelines")
 
 
+def refresh_stored_tables(spark: SparkSession, tables_dir: str, updates_dir: str, out: str,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Bring the stored tables up to date with the changelog in ``updates_dir``.
+
+    Reads ``presence`` and ``room_timelines`` from ``tables_dir`` and writes both
+    in the same key/JSON form below ``out``, which is the next run's
+    ``tables_dir``.  A corrected period moves its minutes; a second run with the
+    same updates changes nothing.  Returns the new timelines.
+    """
+    old = Q.stored_periods(spark, tables_dir)
+    updates = Q.period_updates(spark, updates_dir)
+    write_table(PL.encode_presence(TB.upsert_periods(old, updates)), table_path(out, "presence"), mode=mode)
+    stored = PL.decode_timelines(read_table(spark, tables_dir, "room_timelines"), keep_id=True, null_rooms=True)
+    timelines = TB.refresh_timelines(TB.dedup_timelines(stored), Q.stored_periods(spark, out),
+                                     TB.changed_values(old, updates))
+    write_table(PL.encode_timelines(timelines), table_path(out, "room_timelines"), mode=mode)
+    return PL.decode_timelines(read_table(spark, out, "room_timelines"), null_rooms=True)
+
+
 JOBS = {
     "presence": write_presence,
     "timelines": write_timelines,

@@ -231,6 +231,28 @@ SELECT coalesce(s.room_id, f.room_id) AS room_id, coalesce(s.hour_ms, f.hour_ms)
 FROM stored_by_key s FULL JOIN fresh f
   ON s.room_id IS NOT DISTINCT FROM f.room_id AND s.hour_ms = f.hour_ms"""
 
+# The job of the same name in ``jobs.py``; it also reads timelines of the null room.
+REFRESH_STORED_TABLES = f"""WITH {_STORED_TIMELINES.replace("= 'VARCHAR'", "IN ('VARCHAR', 'NULL')")},
+{_STORED_BY_KEY}, {_STORED_PERIODS}, {_CURRENT_UPDATES},
+new_periods AS (
+  SELECT room_id, start_ms, end_ms FROM current_updates
+  UNION ALL
+  SELECT room_id, start_ms, end_ms FROM stored_periods
+  WHERE corr_id NOT IN (SELECT corr_id FROM current_updates)),
+changed AS (
+  SELECT room_id, start_ms, end_ms FROM current_updates
+  UNION ALL
+  SELECT room_id, start_ms, end_ms FROM stored_periods
+  WHERE corr_id IN (SELECT corr_id FROM current_updates)),
+{_timelines("new_periods", "counted")}, {_timelines("changed", "touched")}
+SELECT c.room_id, c.hour_ms, c.occupancies FROM counted c
+WHERE EXISTS (SELECT 1 FROM touched t
+              WHERE t.room_id IS NOT DISTINCT FROM c.room_id AND t.hour_ms = c.hour_ms)
+UNION ALL
+SELECT s.room_id, s.hour_ms, s.occupancies FROM stored_by_key s
+WHERE NOT EXISTS (SELECT 1 FROM touched t
+                  WHERE t.room_id IS NOT DISTINCT FROM s.room_id AND t.hour_ms = s.hour_ms)"""
+
 TIMELINE_DRIFT_REPORT = f"""WITH {_STORED_TIMELINES}, {_STORED_BY_KEY}, {_PERIODS}, {_TIMELINES},
 j AS (
   SELECT coalesce(s.room_id, t.room_id) AS room_id, coalesce(s.hour_ms, t.hour_ms) AS hour_ms,

@@ -58,10 +58,11 @@ def _json_type(v: Column, path: str) -> Column:
 
 
 def decode_timelines(stored: DataFrame, observation: Observation | None = None,
-                     keep_id: bool = False) -> DataFrame:
+                     keep_id: bool = False, null_rooms: bool = False) -> DataFrame:
     """Typed timelines from stored ``(id, timeline)`` rows.  A row decodes
     when its JSON is an object with a string roomId, an integer
     sliceStartMillis and exactly 60 integer counts (each fitting an INT).
+    ``null_rooms`` also reads rows whose roomId is JSON null.
 
     The text is parsed once into a VARIANT, whose value types are checked
     exactly (a number where a string belongs is refused, not coerced).
@@ -69,7 +70,7 @@ def decode_timelines(stored: DataFrame, observation: Observation | None = None,
     v = F.try_parse_json(F.col("timeline"))
     occ = F.try_variant_get(v, "$.occupancies", "array<bigint>")
     ok = is_json_object(F.col("timeline")) & F.coalesce(
-        (_json_type(v, "$.roomId") == "STRING")
+        _json_type(v, "$.roomId").isin(["STRING", "VOID"] if null_rooms else ["STRING"])
         & (_json_type(v, "$.sliceStartMillis") == "BIGINT")
         & (_json_type(v, "$.occupancies") == "ARRAY<BIGINT>")
         & (F.size(occ) == SLOTS)
