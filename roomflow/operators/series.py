@@ -6,10 +6,12 @@ A room's minute series is bounded by the time span it covers (at most
 over minutes stay small whatever the event volume.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import HOUR_MS, MINUTE_MS
+from roomflow.functions.time import HOUR_MS, MINUTE_MS, SLOTS
 from roomflow.functions.timeline import zero_vector
 
 SMOOTHING_MINUTES = 15
@@ -61,15 +63,21 @@ def occupancy_rolling_average(timelines: DataFrame, minutes: int = SMOOTHING_MIN
     """Trailing ``minutes``-minute mean of every minute's occupancy, across
     hour boundaries; minutes of hours without a row count as zeros.
 
-    A range window over each room's minutes: the frame holds the minutes
-    within ``minutes - 1`` minutes before the current one, and missing
-    minutes contribute nothing to the sum, i.e. count as zeros.
+    The window runs over hours, not minutes: each hour takes the last counts of
+    the hour before it, if that has a row, so ``minutes`` is at most 61.
     """
-    w = (Window.partitionBy("room_id").orderBy("minute_ms")
-         .rangeBetween(-(minutes - 1) * MINUTE_MS, 0))
-    return minute_rows(timelines).select(
-        "room_id", "minute_ms", "occupancy",
-        (F.sum("occupancy").over(w) / float(minutes)).alias("avg_15m"))
+    before = minutes - 1
+    if not 1 <= before <= SLOTS:
+        raise ValueError(f"minutes must be between 2 and {SLOTS + 1}")
+    w = Window.partitionBy("room_id").orderBy("hour_ms")
+    adjacent = F.lag("hour_ms").over(w) == F.col("hour_ms") - HOUR_MS
+    tail = F.when(adjacent, F.slice(F.lag("occupancies").over(w), SLOTS - before + 1, before)).otherwise(
+        F.array_repeat(F.lit(0), before))
+    rows = timelines.select("room_id", "hour_ms", "occupancies", F.concat(tail, "occupancies").alias("_series")).select(
+        "room_id", "hour_ms", "_series", F.posexplode("occupancies").alias("_slot", "occupancy"))
+    total = reduce(Column.__add__, [F.col("_series")[F.col("_slot") + i].cast("bigint") for i in range(minutes)])
+    return rows.select("room_id", (F.col("hour_ms") + F.col("_slot").cast("bigint") * MINUTE_MS).alias("minute_ms"),
+                       "occupancy", (total / float(minutes)).alias("avg_15m"))
 
 
 def crowding_runs(timelines: DataFrame, threshold: int = 10) -> DataFrame:
