@@ -6,6 +6,7 @@
   python -m roomflow ingest-files FOLDER OUT       text event files to periods and timelines
   python -m roomflow refresh TABLES_DIR UPDATES_DIR OUT   stored tables plus period changes
   python -m roomflow stream EVENTS_DIR TABLES CHECKPOINT [--every "1 minute"]
+  python -m roomflow stream-files FOLDER TABLES CHECKPOINT [--every "1 minute"]   the same from text files
   python -m roomflow reset TABLES                  empty a streaming job's tables
   python -m roomflow list                          list queries and jobs
 
@@ -59,6 +60,11 @@ def main(argv=None):
     t.add_argument("tables")
     t.add_argument("checkpoint")
     t.add_argument("--every", help="keep running at this interval; else stop when all files are read")
+    v = sub.add_parser("stream-files", help="fold arriving text files of event lines into periods and timelines")
+    v.add_argument("folder")
+    v.add_argument("tables")
+    v.add_argument("checkpoint")
+    v.add_argument("--every", help="keep running at this interval; else stop when all files are read")
     r = sub.add_parser("reset", help="empty a streaming job's tables; start it with a new checkpoint then")
     r.add_argument("tables")
     sub.add_parser("list")
@@ -85,6 +91,9 @@ def main(argv=None):
     elif a.cmd == "stream":
         streaming.run_to_end(streaming.presence_job(
             spark, a.events_dir, StreamTables(a.tables), a.checkpoint, available_now=not a.every, processing_time=a.every))
+    elif a.cmd == "stream-files":
+        streaming.run_to_end(streaming.line_files_job(
+            spark, a.folder, StreamTables(a.tables), a.checkpoint, available_now=not a.every, processing_time=a.every))
     elif a.cmd == "reset":
         streaming.reset_tables(spark, StreamTables(a.tables))
     return spark

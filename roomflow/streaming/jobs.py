@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomflow.operators.periods import PERIOD_COLUMNS, merge_states
+from roomflow.operators.periods import PERIOD_COLUMNS, latest_values, merge_states, periods_by_time
 from roomflow.operators.timelines import TIMELINE_KEYS
 from roomflow.schemas import EVENT_LINES, INGESTED_EVENTS, LOCATION_EVENTS, PERIOD_UPDATES, REJECTED_LINES
+from roomflow.sources.event_lines import decode_event_lines
+from roomflow.sources.line_files import stream_line_files
 from roomflow.streaming.sinks import (
     CHANGE_SCHEMA, OPEN_COUNT_SCHEMA, STATE_SCHEMA, TIMELINE_VERSION_SCHEMA, TIMELINES_ADDITIVE,
     TIMELINES_CURRENT, ChangeFeedSink, LineIngestSink, PeriodFoldSink,
@@ -40,11 +42,12 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int
 
 
 def start(source: DataFrame, sink, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, name: str | None = None,
+          output_mode: str = "append") -> StreamingQuery:
     """Run ``sink`` on every micro-batch of ``source`` under ``checkpoint``.
     ``available_now`` processes what has arrived and stops; otherwise the
     job keeps running with the given trigger interval."""
-    w = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    w = source.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     if available_now:
@@ -85,6 +88,24 @@ def change_feed_job(spark: SparkSession, updates_folder: str, tables: StreamTabl
     return start(src, ChangeFeedSink(tables), checkpoint, **trigger)
 
 
+def line_files_job(spark: SparkSession, folder: str, tables: StreamTables, checkpoint: str,
+                   files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Plain text files of JSON event lines -> the period changelog and timelines.
+
+    Such lines carry no arrival order, so ``periods_by_time`` folds them; Spark
+    keeps one small state per corr_id and passes on the periods a micro-batch
+    touched.  Lines that do not decode are left out; run ``LineIngestSink`` on
+    the same folder to keep them.
+    """
+    periods = periods_by_time(decode_event_lines(stream_line_files(spark, folder, files_per_trigger)))
+    feed = ChangeFeedSink(tables)
+
+    def sink(touched: DataFrame, epoch: int) -> None:
+        feed(touched.withColumn("batch_id", F.lit(epoch).cast("bigint")), epoch)
+
+    return start(periods, sink, checkpoint, output_mode="update", **trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``available_now`` job and surface its failure, if any."""
     query.awaitTermination()
@@ -110,6 +131,11 @@ def current_periods(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return merge_states(states).select(*PERIOD_COLUMNS)
 
 
+def changed_periods(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The latest value of every period of a job that keeps only a changelog."""
+    return latest_values(read_epochs(spark, tables.period_changes, CHANGE_SCHEMA)).select(*PERIOD_COLUMNS)
+
+
 def period_changelog(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """One row per data batch and corr_id: the period's value after that
     batch.  Should a data batch arrive split over several micro-batches, the

@@ -205,10 +205,12 @@ class ChangeFeedSink:
         current = (both.groupBy("corr_id").agg(F.max("batch_id").alias("batch_id"), pick.alias("_v"))
                    .select("batch_id", "corr_id", "_v.*"))
         changed = current.where("_new").drop("_new").persist()
-        old = prior.join(changed.select("corr_id"), "corr_id", "left_semi")
-        hours = (_weighted_hours(changed.select(*PERIOD_COLUMNS), 1)
-                 .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
-        write_epoch(changed.select(*CHANGE_SCHEMA.fieldNames()), t.period_changes, epoch)
-        upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
-        changed.unpersist()
-        fresh.unpersist()
+        try:
+            old = prior.join(changed.select("corr_id"), "corr_id", "left_semi")
+            hours = (_weighted_hours(changed.select(*PERIOD_COLUMNS), 1)
+                     .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
+            write_epoch(changed.select(*CHANGE_SCHEMA.fieldNames()), t.period_changes, epoch)
+            upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
+        finally:
+            changed.unpersist()
+            fresh.unpersist()
