@@ -4,8 +4,8 @@ Fixed rules drop very short and repetitive texts.  The others are compared with
 their peers, the texts of the same language and source: four statistics make a
 vector, and a text is an outlier if its vector is far from the peers' centre,
 measured by their covariance.  Centre and covariance are minimum-covariance-
-determinant estimates: they come from the tightest three quarters of the peers,
-so that bad texts cannot hide by widening the spread.
+determinant estimates: they come from the tightest half of the peers, so that
+bad texts cannot hide by widening the spread while they are the smaller part.
 """
 
 import math
@@ -22,7 +22,7 @@ REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 # Peers below this number are joined with those of other sources, then languages.
 MIN_PEERS = 100
-CORE_SHARE, STEPS = 0.75, 4
+CORE_SHARE, STEPS = 0.5, 4
 BROADCAST_GROUPS = 50_000
 REJECT_PROBABILITY = 1e-6
 # Differences this small never matter, however much the peers agree.

@@ -40,6 +40,16 @@ def test_outliers_are_found_despite_their_number(spark):
     assert [i for i in kept if kept[i] == (i % 6 == 0)] == []
 
 
+def test_a_third_of_identical_junk_is_found(spark):
+    pick = random.Random(10)
+    # Made-up junk: one text of symbols, copied into 35% of the rows.
+    junk = " ".join(f"$$##{i}|||" for i in range(40))
+    rows = [(i, junk if i % 20 < 7 else " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(pick.randint(40, 200))), "en", "s")
+            for i in range(600)]
+    kept = by_id(judge_texts(spark.createDataFrame(rows, DOCS)), "kept")
+    assert [i for i in kept if kept[i] == (i % 20 < 7)] == []
+
+
 def test_estimates_ignore_a_distant_fifth(spark):
     rows = spark.range(5000).select(F.lit("all").alias("peers"), *[
         (F.randn(i) * 0.3 + F.when(F.col("id") % 5 == 0, 9.0).otherwise(1.0)).alias(name) for i, name in enumerate(VECTOR)])
