@@ -1,14 +1,15 @@
-"""Licences of files, by similarity to known statements and by folder.
+"""Licences of files, by similarity to known statements and texts and by folder.
 
-Each line of a file is compared with licence statements as a TF-IDF vector of
-words.  A line is as similar to a statement as the cosine between both.  A file
-without a statement of its own takes the licence of the nearest folder above it
-that holds a licence file.
+Texts are compared as TF-IDF vectors of words; the similarity is the cosine.
+Each line of a file is compared with statements and source headers.  Licence files are also compared as a whole
+with the licence texts.  A file without a licence of its own takes that of the
+nearest folder above it that holds a licence file.
 """
 
 import math
 import re
 from collections import Counter
+from importlib.resources import files as resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,40 @@ from pyspark.sql import functions as F
 from roomflow.llm.shared import stored
 from roomflow.llm.text import ascii_lower
 
-# Statements by which files commonly declare their licence, by SPDX identifier.
+_FREE_SOFTWARE = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
+                  "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+# Statements and source headers by which files declare their licence, by SPDX identifier.
 STATEMENTS = [
+    ("AGPL-3.0", _FREE_SOFTWARE.format("program", "Affero General", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+                   "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _FREE_SOFTWARE.format("program", "General", "2")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", _FREE_SOFTWARE.format("program", "General", "3")),
+    ("LGPL-2.1", _FREE_SOFTWARE.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _FREE_SOFTWARE.format("library", "Lesser General", "3")),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Use of this source code is governed by an MIT-style license"),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+]
+# Licence files may hold no more than a title.
+TITLES = [
+    ("Apache-2.0", "Apache License"), ("Apache-2.0", "Apache License Version 2.0"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("GPL-2.0", "GNU General Public License version 2"),
+    ("GPL-3.0", "GNU General Public License version 3"), ("ISC", "ISC License"), ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
 MIN_COSINE = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
@@ -41,17 +66,23 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(ascii_lower(line), _WORD_BREAK), lambda w: w != "")
 
 
-def word_weights(lines: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """Inverse document frequency of the statements' words over ``lines
+def licence_texts() -> list[tuple[str, str]]:
+    """The full texts that come with the package, by SPDX identifier."""
+    found = [x for x in resources("roomflow.llm").joinpath("licences").iterdir() if x.name.endswith(".txt")]
+    return sorted((x.name.removesuffix(".txt"), x.read_text(encoding="utf-8")) for x in found)
+
+
+def word_weights(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    """Inverse document frequency of the templates' words over ``texts
     (words)``.  All other words weigh as much as one that occurs nowhere."""
-    counts = {r["word"]: r["n"] for r in lines.select(F.explode(F.array_distinct("words")).alias("word"))
+    counts = {r["word"]: r["n"] for r in texts.select(F.explode(F.array_distinct("words")).alias("word"))
               .where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    total = lines.count()
+    total = texts.count()
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in ["", *vocabulary]}
 
 
 def telling_words(vector: dict[str, float], min_cosine: float) -> list[str]:
-    """The heaviest words of a unit vector that no similar line can lack: the
+    """The heaviest words of a unit vector that no similar text can lack: the
     others alone cannot reach ``min_cosine``."""
     found, rest = [], 1.0
     for word, weight in sorted(vector.items(), key=lambda x: -x[1]):
@@ -62,36 +93,50 @@ def telling_words(vector: dict[str, float], min_cosine: float) -> list[str]:
     return found
 
 
-def find_statements(files: DataFrame, statements: list[tuple[str, str]] | None = None,
-                    min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The most similar statement of each file of ``files (path, text)`` that
-    has one: ``path, licence, similarity``.
+def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """The most similar statement or licence text of each file of ``files
+    (path, text)`` that has one: ``path, licence, similarity``.
 
-    All lines of a text are compared.  Of equally similar licences the one that
-    sorts first is taken.  Null and empty texts have no statement.
+    Of equally similar licences the one that sorts first is taken.  Null and
+    empty texts have none.
     """
-    statements = statements or STATEMENTS
+    texts = licence_texts()
+    templates = [(k, statement_words(t), False) for k, t in STATEMENTS] + [(k, statement_words(t), True) for k, t in TITLES + texts]
+
     lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).select("path", _words(F.col("line")).alias("words"))
-    vocabulary = sorted({w for _, text in statements for w in statement_words(text)})
-    weights = word_weights(lines, vocabulary)
+    files = files.select("path", _words(F.col("text")).alias("words"))
+    weights = word_weights(files, sorted({w for _, words, _ in templates for w in words}))
     vectors = []
-    for licence, text in statements:
-        raw = {w: n * weights[w] for w, n in Counter(statement_words(text)).items()}
+    for _, words, _ in templates:
+        raw = {w: n * weights[w] for w, n in Counter(words).items()}
         norm = math.sqrt(sum(x * x for x in raw.values()))
-        vectors.append((licence, {w: x / norm for w, x in raw.items()}))
-    needed = sorted({w for _, v in vectors for w in telling_words(v, min_cosine)})
+        vectors.append({w: x / norm for w, x in raw.items()})
+
+    def with_telling_words(rows: DataFrame, whole: bool) -> DataFrame:
+        needed = {w for v, t in zip(vectors, templates) if t[2] == whole for w in telling_words(v, min_cosine)}
+        return rows.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in sorted(needed)])))
+
+    whole = with_telling_words(files.where(F.col("path").rlike(LICENCE_FILE)), True)
+    pieces = with_telling_words(lines, False).withColumn("whole", F.lit(False)).unionByName(whole.withColumn("whole", F.lit(True)))
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "licence-pieces")
 
-    # The few lines that can be similar become sparse vectors, a row per word.
-    lines = lines.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in needed])))
-    lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "licence-lines")
+    # A piece can only be similar to a template if it has enough of its words.
     spark = files.sparkSession
+    parts = F.broadcast(spark.createDataFrame(
+        [(i, templates[i][2], w, x) for i, v in enumerate(vectors) for w, x in v.items()], "template int, whole boolean, word string, part double"))
+    pairs = (pieces.select("piece", "whole", F.explode(F.array_distinct("words")).alias("word")).join(parts, ["whole", "word"])
+             .groupBy("piece", "template").agg(F.sum(F.col("part") * F.col("part")).alias("share"))
+             .where(F.col("share") >= min_cosine ** 2 - 1e-9).select("piece", "template"))
+    known = F.broadcast(spark.createDataFrame(
+        [(i, k) for i, (k, _, _) in enumerate(templates)], "template int, licence string"))
+    runs = (pieces.join(pairs, "piece").join(known, "template")
+            .select("path", "piece", "template", "licence", F.explode("words").alias("word")))
+    run = ["path", "piece", "template", "licence"]
     idf = F.broadcast(spark.createDataFrame([(w, x) for w, x in weights.items() if w], "word string, idf double"))
-    terms = (lines.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("n"))
-             .join(idf, "word", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(weights[""]))))
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    known = F.broadcast(spark.createDataFrame([(k, w, x) for k, v in vectors for w, x in v.items()], "licence string, word string, part double"))
-    cosines = (terms.join(known, "word").groupBy("path", "line", "licence").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
-               .join(norms, ["path", "line"]).withColumn("similarity", F.col("product") / F.col("norm"))
+    weight = F.col("n") * F.coalesce("idf", F.lit(weights[""]))
+    cosines = (runs.groupBy(*run, "word").agg(F.count("*").alias("n")).join(idf, "word", "left")
+               .join(parts.drop("whole"), ["template", "word"], "left").withColumn("weight", weight)
+               .groupBy(*run).agg((F.sum(F.col("weight") * F.coalesce("part", F.lit(0.0))) / F.sqrt(F.sum(F.col("weight") * F.col("weight")))).alias("similarity"))
                .where(F.col("similarity") >= min_cosine))
     best = F.min(F.struct((-F.round("similarity", 9)).alias("less"), F.col("licence")))
     return cosines.groupBy("path").agg(best.alias("best")).select("path", F.col("best.licence").alias("licence"), (-F.col("best.less")).alias("similarity"))
