@@ -1,7 +1,9 @@
 """Licences of files, by similarity to known statements and texts and by folder.
 
 Texts are compared as TF-IDF vectors of words; the similarity is the cosine.
-Each line of a file is compared with statements and source headers.  Licence files are also compared as a whole
+Statements, source headers and short licence texts are looked for anywhere in a
+file, also across line breaks: each is compared with every run of as many words
+that starts with one of its words.  Licence files are also compared as a whole
 with the licence texts.  A file without a licence of its own takes that of the
 nearest folder above it that holds a licence file.
 """
@@ -52,6 +54,10 @@ TITLES = [
     ("GPL-3.0", "GNU General Public License version 3"), ("ISC", "ISC License"), ("MIT", "MIT License"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
+# Licence texts of up to so many words are also looked for inside files.
+SHORT_TEXT = 250
+# Files are searched in blocks with so many starts of runs.
+BLOCK = 512
 MIN_COSINE = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 _WORD_BREAK = r"[^0-9a-z\x{80}-\x{10FFFF}]+"
@@ -101,9 +107,10 @@ def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     empty texts have none.
     """
     texts = licence_texts()
-    templates = [(k, statement_words(t), False) for k, t in STATEMENTS] + [(k, statement_words(t), True) for k, t in TITLES + texts]
+    short = [x for x in texts if len(statement_words(x[1])) <= SHORT_TEXT]
+    templates = [(k, statement_words(t), False) for k, t in STATEMENTS + short] + [(k, statement_words(t), True) for k, t in TITLES + texts]
+    longest = max(len(words) for _, words, whole in templates if not whole)
 
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).select("path", _words(F.col("line")).alias("words"))
     files = files.select("path", _words(F.col("text")).alias("words"))
     weights = word_weights(files, sorted({w for _, words, _ in templates for w in words}))
     vectors = []
@@ -116,8 +123,11 @@ def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
         needed = {w for v, t in zip(vectors, templates) if t[2] == whole for w in telling_words(v, min_cosine)}
         return rows.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in sorted(needed)])))
 
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK))
+    blocks = with_telling_words(files, False).select("path", F.explode(F.transform(
+        starts, lambda at: F.slice("words", at + 1, BLOCK + longest - 1))).alias("words"))
     whole = with_telling_words(files.where(F.col("path").rlike(LICENCE_FILE)), True)
-    pieces = with_telling_words(lines, False).withColumn("whole", F.lit(False)).unionByName(whole.withColumn("whole", F.lit(True)))
+    pieces = with_telling_words(blocks, False).withColumn("whole", F.lit(False)).unionByName(whole.withColumn("whole", F.lit(True)))
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "licence-pieces")
 
     # A piece can only be similar to a template if it has enough of its words.
@@ -128,10 +138,14 @@ def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
              .groupBy("piece", "template").agg(F.sum(F.col("part") * F.col("part")).alias("share"))
              .where(F.col("share") >= min_cosine ** 2 - 1e-9).select("piece", "template"))
     known = F.broadcast(spark.createDataFrame(
-        [(i, k) for i, (k, _, _) in enumerate(templates)], "template int, licence string"))
+        [(i, k, len(words), [] if whole else sorted(set(words))) for i, (k, words, whole) in enumerate(templates)],
+        "template int, licence string, length int, vocabulary array<string>"))
+    begins = F.when(F.col("whole"), F.array(F.lit(1))).otherwise(F.filter(
+        F.sequence(F.lit(1), F.least(F.size("words"), F.lit(BLOCK))), lambda at: F.array_contains("vocabulary", F.get("words", at - 1))))
     runs = (pieces.join(pairs, "piece").join(known, "template")
-            .select("path", "piece", "template", "licence", F.explode("words").alias("word")))
-    run = ["path", "piece", "template", "licence"]
+            .select("path", "piece", "template", "licence", "whole", "length", "words", F.explode(begins).alias("at"))
+            .withColumn("word", F.explode(F.slice("words", F.col("at"), F.when(F.col("whole"), F.size("words")).otherwise(F.col("length"))))))
+    run = ["path", "piece", "template", "licence", "at"]
     idf = F.broadcast(spark.createDataFrame([(w, x) for w, x in weights.items() if w], "word string, idf double"))
     weight = F.col("n") * F.coalesce("idf", F.lit(weights[""]))
     cosines = (runs.groupBy(*run, "word").agg(F.count("*").alias("n")).join(idf, "word", "left")
