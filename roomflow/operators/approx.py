@@ -2,6 +2,8 @@
 sketches (HyperLogLog++ and the Greenwald-Khanna quantile summary), which
 are combined partially on the map side and never hold a group's values."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from roomflow.operators.visits import duration, visit_days
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Any item with over 1/1000 of all rows is among the most frequent the sketch names.
-MAX_FREQUENT, TRACKED_ITEMS = 1000, 10_000
+# The frequent-items sketch names at least so many items, and can track so many at most.
+MIN_FREQUENT, MAX_TRACKED = 1000, 1_000_000
 
 
 def approx_daily_unique_visitors(periods: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -38,12 +40,16 @@ def approx_dwell_quantiles(periods: DataFrame, accuracy: int = QUANTILE_ACCURACY
 def frequent_badges(events: DataFrame, support: float = 0.005) -> DataFrame:
     """Badges with at least ``support`` of all events that name a badge.
 
-    A frequent-items sketch of bounded size finds the candidates, at most
-    ``MAX_FREQUENT``; only those are then counted, so no task keeps a counter
-    for every badge.
+    A frequent-items sketch finds the candidates; only those are then counted, so
+    no task keeps a counter for every badge.  At most 1 / ``support`` badges can
+    qualify.  The sketch names twice as many, as its estimates can put rarer ones
+    first, and tracks ten times those; a support too small for that is refused.
     """
+    candidates = max(MIN_FREQUENT, math.ceil(2 / support)) if support > 0 else math.inf
+    if 10 * candidates > MAX_TRACKED:
+        raise ValueError(f"support must be at least {20 / MAX_TRACKED}")
     named = events.where(F.col("user_id").isNotNull())
-    found = named.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(user_id, {MAX_FREQUENT}, {TRACKED_ITEMS})").alias("top")).first()
+    found = named.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(user_id, {candidates}, {10 * candidates})").alias("top")).first()
     candidates = [x["item"] for x in found["top"] or []]
     return (named.where(F.col("user_id").isin(candidates)).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("events_estimate"))
