@@ -26,7 +26,7 @@ CORE_SHARE, STEPS = 0.5, 4
 BROADCAST_GROUPS = 50_000
 REJECT_PROBABILITY = 1e-6
 # Differences this small never matter, however much the peers agree.
-VECTOR = {"word_length": 0.08, "symbols": 0.05, "repeated_lines": 0.1, "repeated_words": 0.1}
+VECTOR = {"word_length": 0.08, "symbols": 0.05, "repeated_lines": 0.08, "repeated_words": 0.1}
 
 
 def text_statistics(text: Column) -> dict[str, Column]:

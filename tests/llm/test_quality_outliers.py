@@ -50,6 +50,17 @@ def test_a_third_of_identical_junk_is_found(spark):
     assert [i for i in kept if kept[i] == (i % 20 < 7)] == []
 
 
+def test_a_page_with_every_second_line_repeated_is_found(spark):
+    pick = random.Random(11)
+
+    def lines(n):
+        return [" ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(8)) for _ in range(n)]
+
+    rows = [(i, "\n".join(lines(40)), "en", "s") for i in range(200)] + [(200, "\nShare\n".join([*lines(40), ""]), "en", "s")]
+    kept = by_id(judge_texts(spark.createDataFrame(rows, DOCS)), "kept")
+    assert [i for i in kept if not kept[i]] == [200]
+
+
 def test_estimates_ignore_a_distant_fifth(spark):
     rows = spark.range(5000).select(F.lit("all").alias("peers"), *[
         (F.randn(i) * 0.3 + F.when(F.col("id") % 5 == 0, 9.0).otherwise(1.0)).alias(name) for i, name in enumerate(VECTOR)])
