@@ -77,43 +77,61 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int] | None:
     return {"fields": fields, "block": block}, stop + 4
 
 
-def read_member(data: bytes, at: int) -> tuple[dict | None, int] | None:
-    """The record in the gzip member at ``at`` and where the member ends.  An
-    empty member has no record; None means damage."""
-    unpacker, parts, end = zlib.decompressobj(wbits=31), [], at
-    try:
-        while not unpacker.eof and end < len(data):
-            parts.append(unpacker.decompress(data[end:end + READ_BYTES]))
-            end += READ_BYTES
-    except zlib.error:
-        return None
-    if not unpacker.eof:
-        return None
+def unpack_member(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """What the gzip member at ``at`` holds and where it ends.  A damaged member
+    has no end and holds what could be unpacked before the damage."""
+    unpacker, parts, end, step = zlib.decompressobj(wbits=31), [], at, READ_BYTES
+    while not unpacker.eof and end < len(data):
+        before = unpacker.copy() if step > 1 else None
+        try:
+            parts.append(unpacker.decompress(data[end:end + step]))
+        except zlib.error:
+            if before is None:
+                return b"".join(parts), None
+            unpacker, step = before, 1
+            continue
+        end += step
     content = b"".join(parts)
-    end = min(end, len(data)) - len(unpacker.unused_data)
-    if not content:
-        return None, end
-    found = parse_record(content)
-    return (found[0], end) if found and found[1] == len(content) else None
+    return content, min(end, len(data)) - len(unpacker.unused_data) if unpacker.eof else None
 
 
-def salvage(data: bytes) -> Iterator[tuple[str, int, int, dict | None]]:
+def salvage(data: bytes, members: bool = True) -> Iterator[tuple[str, int, int, dict | None]]:
     """``("record", start, stop, record)`` for every sound record of a file,
-    compressed or plain, and ``("gap", start, stop, None)`` for bytes between."""
+    compressed or plain, and ``("gap", start, stop, None)`` for bytes between.
+
+    What is found inside a gzip member has the byte range of the member.  From a
+    damaged member only records that state a digest and come before another one
+    are taken.  Without ``members`` the data is searched as
+    plain records.
+    """
+    def next_start(at: int) -> int:
+        member, line = data.find(GZIP_MAGIC, at + 1) if members else -1, _VERSION_LINE.search(data, at + 1)
+        return min(member if member >= 0 else len(data), line.start() if line else len(data))
+
     at, gap = 0, None
     while at < len(data):
-        found = read_member(data, at) if data.startswith(GZIP_MAGIC, at) else parse_record(data, at)
-        if found is None:
+        if members and data.startswith(GZIP_MAGIC, at):
+            content, stop = unpack_member(data, at)
+            inside = list(salvage(content, False))
+            found = [(kind, r) for kind, _, _, r in inside]
+            if stop is None:
+                found = [(kind, r) for kind, _, end, r in inside if r and "warc-block-digest" in r["fields"] and _VERSION_LINE.match(content, end)]
+                found += [("gap", None)] if found else []
+            sound = any(r for _, r in found) or stop is not None and not content
+            stop = next_start(at) if stop is None else stop
+        else:
+            plain = parse_record(data, at)
+            sound, found, stop = plain is not None, [("record", plain[0])] if plain else [], plain[1] if plain else at
+        if not sound:
             gap = at if gap is None else gap
-            member, line = data.find(GZIP_MAGIC, at + 1), _VERSION_LINE.search(data, at + 1)
-            at = min(x for x in (member if member >= 0 else len(data), line.start() if line else len(data)))
+            at = next_start(at)
             continue
         if gap is not None:
             yield "gap", gap, at, None
             gap = None
-        if found[0]:
-            yield "record", at, found[1], found[0]
-        at = found[1]
+        for kind, r in found:
+            yield kind, at, stop, r
+        at = stop
     if gap is not None:
         yield "gap", gap, len(data), None
 

@@ -45,5 +45,15 @@ def test_records_after_damage_are_recovered(spark, tmp_path, pack):
     assert sorted(r["kind"] for r in read_archives(spark, str(tmp_path)).collect()) == ["gap"] * 3 + ["record"] * 4
 
 
+def test_members_with_several_records():
+    records = [sound(n) for n in range(1, 5)]
+    # Deliberately corrupted bytes: the second record's block.
+    broken = records[1][:-5] + b"?" + records[1][-4:]
+    ids = lambda data: [r and r["fields"]["warc-record-id"][10:-1] for _, _, _, r in salvage(data)]
+    assert ids(gzip_member(b"".join(records))) == ["1", "2", "3", "4"]
+    assert ids(gzip_member(records[0] + broken + records[2]) + gzip_member(records[3])) == ["1", None, "3", "4"]
+    assert ids(gzip_member(b"".join(records))[:-30] + gzip_member(records[3])) == ["1", "2", "3", None, "4"]
+
+
 def test_members_are_plain_gzip():
     assert gzip.decompress(gzip_member(sound(1)) + gzip_member(sound(2))) == sound(1) + sound(2)
