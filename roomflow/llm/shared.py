@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +53,26 @@ def let(value: Column, body) -> Column:
 def hash_share(id_col: Column, salt: str) -> Column:
     """A number from 0 to 1 that is spread evenly over ids and fixed for each id."""
     return F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(HASH_SPACE)) / F.lit(float(HASH_SPACE))
+
+
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with at most ``most_bytes`` of text in ``column``
+    each, or a single row where that is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
+def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, one after the other, and how many
+    each text has.  A null text has none."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(text, "")))
+    flat = words.flatten()
+    empty = pc.equal(pc.binary_length(flat), 0)  # a text without words splits into one empty word
+    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    counts[pc.equal(pc.binary_length(pc.list_element(words, 0)), 0).to_numpy(zero_copy_only=False)] = 0
+    return flat.filter(pc.invert(empty)), counts
