@@ -30,7 +30,7 @@ PROXIMITY = 2
 DOCUMENT_GAP = 64
 
 # ASCII digits and lower-cased letters and all non-ASCII characters make words.
-_WORD_BYTES = bytes(
+WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
 SEGMENT = ("segment string, doc_ids array<long>, doc_starts array<int>, n_words array<int>, "
@@ -38,7 +38,7 @@ SEGMENT = ("segment string, doc_ids array<long>, doc_starts array<int>, n_words
 
 
 def word_list(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
 def build_segment(doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
@@ -75,7 +75,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                clean = (text.as_py() or "").encode("utf-8", "replace").translate(_WORD_BYTES).strip()
+                clean = (text.as_py() or "").encode("utf-8", "replace").translate(WORD_BYTES).strip()
                 if ids and size + len(clean) > SEGMENT_BYTES:
                     yield build_segment(ids, texts)
                     ids, texts, size = [], [], 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm import (
-    bpe, host_reputation, language_id, line_dedup, phrase_index, quality_classifier, quality_outliers, simhash, warc)
+    bpe, host_reputation, language_id, lexical_search, line_dedup, phrase_index, quality_classifier, quality_outliers, simhash, warc)
 from roomflow.sources.tables import read_table
 
 # Below the folder that TOKENIZER_DIR names.
@@ -77,6 +77,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "contaminated", "near_items")
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                 read_table(spark, tables_dir, "benchmark"))
+
+
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 

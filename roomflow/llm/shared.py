@@ -76,3 +76,13 @@ def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     counts[pc.equal(pc.binary_length(pc.list_element(words, 0)), 0).to_numpy(zero_copy_only=False)] = 0
     return flat.filter(pc.invert(empty)), counts
+
+
+def in_blocks(items: DataFrame, most_bytes: int) -> Iterator[list]:
+    """The distinct rows of ``items`` that have a ``text``, collected in blocks
+    with about ``most_bytes`` of text each, so that their number has no limit."""
+    items = items.where(F.col("text").isNotNull())
+    size = items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+    blocks = size // most_bytes + 1
+    for block in range(blocks):
+        yield items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().collect()
