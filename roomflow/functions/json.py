@@ -8,13 +8,11 @@ def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, with nothing after it.
 
     Spark's JSON readers accept single quotes and ignore what follows the first
-    value.  The strict parser reads the text here as the first of two elements
-    of an array: text after an object breaks the array or makes it longer.
+    value.  The strict parser reads the text here as the first of two elements of
+    an array, followed by the text's own hash.  Text after an object breaks the
+    array, ends it early or moves the hash to another place.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(pair, path, "variant"))
-
-    return F.coalesce(kind("$[0]").startswith("OBJECT") & (F.try_variant_get(pair, "$[1]", "string") == "0")
-                      & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.lit(False))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce((F.try_variant_get(pair, "$[1]", "bigint") == mark)
+                      & F.schema_of_variant(F.try_variant_get(pair, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.functions.time import SLOTS
+from roomflow.functions.timeline import timeline_csv_line
+from roomflow.operators.series import sort_timelines
 
 _INT = r"^-?[0-9]+$"
 # What the reader makes of an empty pair of quotes, to tell it from an empty field.
@@ -35,14 +37,13 @@ def csv_records(timelines: DataFrame) -> DataFrame:
     room = F.col("room_id")
     quoted = F.concat(F.lit('"'), F.replace(room, F.lit('"'), F.lit('""')), F.lit('"'))
     field = F.when(room.isNull(), '""').when(room.rlike('[,"\\r\\n]'), quoted).otherwise(room)
-    return timelines.select("room_id", "hour_ms", F.concat_ws(
-        ",", field, F.col("hour_ms").cast("string"), F.col("occupancies").cast("array<string>")).alias("value"))
+    return timelines.select("room_id", "hour_ms", timeline_csv_line(field, F.col("hour_ms"), F.col("occupancies")).alias("value"))
 
 
 def export_timelines_csv(timelines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write timelines as headerless CSV part files; an existing ``path`` is
-    an error unless ``mode="overwrite"``."""
-    csv_records(timelines).select("value").write.mode(mode).text(path)
+    """Write timelines as headerless CSV part files, ordered by room and hour; an
+    existing ``path`` is an error unless ``mode="overwrite"``."""
+    csv_records(sort_timelines(timelines)).select("value").write.mode(mode).text(path)
 
 
 def import_timelines_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,32 +1,19 @@
 """``foreachBatch`` bodies of the streaming jobs.
 
-Each sink is called with one micro-batch and its epoch id.  It reads what it
-needs of earlier epochs, computes this epoch's rows with the same DataFrame
-operators as the batch queries, and replaces its own epoch partitions.
+Each sink is called with one micro-batch and its epoch id.  It computes this
+epoch's rows with the same DataFrame operators as the batch queries and replaces
+its own epoch partitions.  What earlier micro-batches brought comes from Spark's
+state store; the written tables are never read back.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomflow.functions.timeline import vector_sums
-from roomflow.operators.periods import (
-    PERIOD_COLUMNS, STATE_COLUMNS, event_states, merge_states, running_states,
-)
-from roomflow.operators.timelines import TIMELINE_KEYS, period_hours, timeline_deltas
-from roomflow.sources.event_lines import classify_lines
-from roomflow.streaming.store import StreamTables, latest_versions, read_epochs, write_epoch
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("corr_id", T.StringType()),
-    T.StructField("first_seq", T.LongType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("room_id", T.StringType()),
-    T.StructField("start_seq", T.LongType()),
-    T.StructField("start_ms", T.LongType()),
-    T.StructField("end_seq", T.LongType()),
-    T.StructField("end_ms", T.LongType()),
-])
+from roomflow.operators.periods import PERIOD_COLUMNS, event_states, merge_states, running_states
+from roomflow.operators.timelines import period_hours, timeline_deltas
+from roomflow.sources.event_lines import classify_lines, rejected_event_lines
+from roomflow.streaming.store import StreamTables, write_epoch
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -37,17 +24,17 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("end_ms", T.LongType()),
 ])
 
-# Versioned timeline table: one row per (room, hour) touched in an epoch with
-# its full new vector; ``reach`` counts the periods reaching it and a row with
-# reach 0 is a tombstone.
-TIMELINE_VERSION_SCHEMA = T.StructType([
+# What an epoch changed in each room-hour: its 60 counts, and ``reach``, the number of
+# periods reaching it.  A room-hour's timeline is the sum of its changes and exists
+# while its reach is above 0.
+TIMELINE_CHANGE_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()),
     T.StructField("hour_ms", T.LongType()),
     T.StructField("reach", T.LongType()),
     T.StructField("occupancies", T.ArrayType(T.IntegerType())),
 ])
 
-# Versioned open-period counts per room (0 is a tombstone).
+# What an epoch changed in the number of open periods of each room.
 OPEN_COUNT_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()),
     T.StructField("open_periods", T.LongType()),
@@ -65,105 +52,90 @@ def _is_open(df: DataFrame):
     return F.col("start_ms").isNotNull() & F.col("end_ms").isNull()
 
 
-def upsert_timeline_versions(spark, path: str, epoch: int, deltas: DataFrame) -> None:
-    """Apply this epoch's signed timeline deltas to the versioned timeline
-    table: every touched (room, hour) gets a new version holding its current
-    vector and reach (a reach of 0 removes the row).  The previous versions
-    come only from earlier epochs, so a replayed epoch writes the same rows.
+def with_history(rows: DataFrame, key: str = "corr_id") -> DataFrame:
+    """A stream of every ``key`` that a micro-batch touches, with all its rows so far.
+
+    Spark's state store keeps the rows, a handful per correlation id, so a
+    micro-batch costs what it touches and not what was stored before it.  Each row
+    carries the time of its micro-batch, by which ``unpack_history`` tells the new
+    ones; Spark logs that time, and a replayed micro-batch has the same.
     """
-    deltas = deltas.persist()
-    try:
-        old = latest_versions(read_epochs(spark, path, TIMELINE_VERSION_SCHEMA, before=epoch, keep_epoch=True),
-                              TIMELINE_KEYS, ["reach", "occupancies"])
-        old = old.join(deltas.select(*TIMELINE_KEYS), [old[k].eqNullSafe(deltas[k]) for k in TIMELINE_KEYS],
-                       "left_semi")
-        both = (old.select(*TIMELINE_KEYS, "reach", "occupancies")
-                .unionByName(deltas.select(*TIMELINE_KEYS, "reach", "occupancies")))
-        merged = (both.groupBy(*TIMELINE_KEYS)
-                  .agg(F.sum("reach").alias("reach"), vector_sums("occupancies").alias("occupancies")))
-        write_epoch(merged, path, epoch)
-    finally:
-        deltas.unpersist()
-
-
-def upsert_open_counts(spark, path: str, epoch: int, deltas: DataFrame) -> None:
-    """Apply per-room changes of the open-period count to the versioned
-    count table (a count of 0 removes the room)."""
-    old = latest_versions(read_epochs(spark, path, OPEN_COUNT_SCHEMA, before=epoch, keep_epoch=True),
-                          ["room_id"], ["open_periods"])
-    old = old.join(deltas, old["room_id"].eqNullSafe(deltas["room_id"]), "left_semi")
-    merged = (old.select("room_id", F.col("open_periods").alias("_d"))
-              .unionByName(deltas.select("room_id", "_d"))
-              .groupBy("room_id").agg(F.sum("_d").cast("bigint").alias("open_periods")))
-    write_epoch(merged, path, epoch)
+    marked = rows.withColumn("_arrived", F.current_timestamp())
+    row = F.struct(*[c for c in marked.columns if c != key])
+    return marked.groupBy(key).agg(F.collect_list(row).alias("_history")).withColumn("_now", F.current_timestamp())
+
+
+def unpack_history(touched: DataFrame) -> DataFrame:
+    """The rows of all touched keys, with ``_new``: whether this micro-batch
+    brought them."""
+    key = touched.columns[0]
+    rows = touched.select(key, "_now", F.inline("_history"))
+    return rows.withColumn("_new", F.col("_arrived") == F.col("_now")).drop("_arrived", "_now")
+
+
+def write_timeline_changes(new: DataFrame, old: DataFrame | None, path: str, epoch: int) -> None:
+    """Add the minutes of ``new`` period values and take off those of ``old``."""
+    hours = _weighted_hours(new, 1)
+    if old is not None:
+        hours = hours.unionByName(_weighted_hours(old, -1))
+    changes = timeline_deltas(hours, "_w")
+    write_epoch(changes.where((F.col("reach") != 0) | F.exists("occupancies", lambda x: x != 0)), path, epoch)
 
 
 class PeriodFoldSink:
-    """Folds a micro-batch of decoded events into the stored periods.
+    """Folds decoded events, from ``with_history``, into periods.
 
-    Writes, per epoch: the new fold state of every touched corr_id; the
-    changelog (one row per data batch and corr_id touched, the value after
-    that data batch); optionally new versions of the touched room-hours of
-    the timeline table (``timelines`` is ``"current"`` or ``"additive"``)
-    and of the per-room open-period counts.
+    Writes, per epoch: the changelog (one row per data batch and corr_id touched,
+    the value after that data batch), and optionally the changes of the timelines
+    (``timelines`` is ``"current"`` or ``"additive"``) and of the per-room counts
+    of open periods.  Events without a ``batch_id`` belong to the batch of their
+    epoch.  Nothing written earlier is read.
     """
 
-    def __init__(self, tables: StreamTables, timelines: str | None = TIMELINES_CURRENT,
-                 open_counts: bool = False, batch_col: str = "batch_id"):
+    def __init__(self, tables: StreamTables, timelines: str | None = TIMELINES_CURRENT, open_counts: bool = False):
         self.tables = tables
         self.timelines = timelines
         self.open_counts = open_counts
-        self.batch_col = batch_col
 
-    def __call__(self, events: DataFrame, epoch: int) -> None:
-        spark = events.sparkSession
+    def __call__(self, touched: DataFrame, epoch: int) -> None:
         t = self.tables
-        partial = (merge_states(event_states(events, keep=(self.batch_col,)),
-                                keys=("corr_id", self.batch_col))
-                   .withColumnRenamed(self.batch_col, "batch_id"))
-        prior = merge_states(read_epochs(spark, t.period_states, STATE_SCHEMA, before=epoch)
-                             .join(partial.select("corr_id"), "corr_id", "left_semi"))
-        # One row per touched key and data batch (plus its stored state, with
-        # a null batch), each holding the key's state after that step.  The
-        # window partitions by corr_id, so the aggregation below reuses it.
-        steps = running_states(
-            partial.unionByName(prior.withColumn("batch_id", F.lit(None).cast("bigint"))),
-            "corr_id", "batch_id").persist()
+        events = unpack_history(touched)
+        batch = F.col("batch_id") if "batch_id" in events.columns else F.lit(epoch).cast("bigint")
+        # Earlier events have a null batch, which comes first.
+        partial = merge_states(event_states(events.withColumn("batch_id", F.when(F.col("_new"), batch)), keep=("batch_id",)),
+                               keys=("corr_id", "batch_id"))
+        steps = running_states(partial, "corr_id", "batch_id").persist()
         try:
             changes = steps.where(F.col("batch_id").isNotNull()).select("batch_id", *PERIOD_COLUMNS)
-            latest = F.max_by(F.struct(*STATE_COLUMNS[1:]), "batch_id")
-            new_states = steps.groupBy("corr_id").agg(latest.alias("_s")).select("corr_id", "_s.*")
-            old = steps.where(F.col("batch_id").isNull())
-
+            latest = F.max_by(F.struct(*PERIOD_COLUMNS[1:]), "batch_id")
+            new = changes.groupBy("corr_id").agg(latest.alias("_v")).select("corr_id", "_v.*")
+            old = steps.where(F.col("batch_id").isNull()).select(*PERIOD_COLUMNS)
             write_epoch(changes, t.period_changes, epoch)
             if self.timelines == TIMELINES_CURRENT:
-                hours = (_weighted_hours(new_states.select(*PERIOD_COLUMNS), 1)
-                         .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
-                upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
+                write_timeline_changes(new, old, t.timelines, epoch)
             elif self.timelines == TIMELINES_ADDITIVE:
-                upsert_timeline_versions(spark, t.timelines, epoch,
-                                         timeline_deltas(_weighted_hours(changes, 1), "_w"))
+                write_timeline_changes(changes, None, t.timelines, epoch)
             if self.open_counts:
-                plus = new_states.where(_is_open(new_states)).select("room_id", F.lit(1).alias("_d"))
-                minus = old.where(_is_open(old)).select("room_id", F.lit(-1).alias("_d"))
-                deltas = (plus.unionByName(minus).groupBy("room_id")
-                          .agg(F.sum("_d").cast("bigint").alias("_d")))
-                upsert_open_counts(spark, t.open_counts, epoch, deltas)
-            write_epoch(new_states, t.period_states, epoch)
+                opened = (new.where(_is_open(new)).select("room_id", F.lit(1).alias("_d"))
+                          .unionByName(old.where(_is_open(old)).select("room_id", F.lit(-1).alias("_d"))))
+                counts = opened.groupBy("room_id").agg(F.sum("_d").cast("bigint").alias("open_periods"))
+                write_epoch(counts.where(F.col("open_periods") != 0), t.open_counts, epoch)
         finally:
             steps.unpersist()
 
 
 class LineIngestSink:
     """Decodes a micro-batch of raw event lines into the events and rejects
-    tables, then hands the decoded events to ``then`` (e.g. a
-    ``PeriodFoldSink``)."""
+    tables; without ``events`` only into the rejects."""
 
-    def __init__(self, tables: StreamTables, then=None):
+    def __init__(self, tables: StreamTables, events: bool = True):
         self.tables = tables
-        self.then = then
+        self.events = events
 
     def __call__(self, lines: DataFrame, epoch: int) -> None:
+        if not self.events:
+            write_epoch(rejected_event_lines(lines), self.tables.rejects, epoch)
+            return
         classified = classify_lines(lines).persist()
         try:
             events = classified.where(F.col("_kind") == "event").select(
@@ -173,44 +145,29 @@ class LineIngestSink:
                 "seq", "file_name", "line_no", "value", "reason")
             write_epoch(events, self.tables.events, epoch)
             write_epoch(rejects, self.tables.rejects, epoch)
-            if self.then is not None:
-                # Events read from lines have no data batch; the epoch is the batch.
-                self.then(events.withColumn("batch_id", F.lit(epoch).cast("bigint")), epoch)
         finally:
             classified.unpersist()
 
 
-class ChangeFeedSink:
-    """Maintains timelines from a stream of period values (a changelog),
-    counting every corr_id once at its latest value: each epoch writes the
-    new values and upserts the touched room-hours (+new, -previous value)."""
+class ValueSink:
+    """Keeps a changelog and timelines from values computed of each key's history.
+
+    ``value_of`` turns the rows of ``with_history`` into one period per corr_id.
+    It is applied to all rows and to those before this epoch, and the timelines
+    change by the difference.  ``batch_id`` is the epoch unless the values have
+    their own.
+    """
 
-    def __init__(self, tables: StreamTables):
+    def __init__(self, tables: StreamTables, value_of):
         self.tables = tables
+        self.value_of = value_of
 
-    def __call__(self, updates: DataFrame, epoch: int) -> None:
-        spark = updates.sparkSession
-        t = self.tables
-        latest = F.max_by(F.struct("user_id", "room_id", "start_ms", "end_ms"), "batch_id")
-        fresh = (updates.groupBy("corr_id").agg(F.max("batch_id").alias("batch_id"), latest.alias("_v"))
-                 .select("batch_id", "corr_id", "_v.*")).persist()
-        stored = read_epochs(spark, t.period_changes, CHANGE_SCHEMA, before=epoch)
-        prior = (stored.join(fresh.select("corr_id"), "corr_id", "left_semi")
-                 .groupBy("corr_id").agg(F.max("batch_id").alias("batch_id"), latest.alias("_v"))
-                 .select("batch_id", "corr_id", "_v.*"))
-        # A value from an earlier data batch never overrides a later one.
-        both = fresh.withColumn("_new", F.lit(True)).unionByName(prior.withColumn("_new", F.lit(False)))
-        pick = F.max_by(F.struct("user_id", "room_id", "start_ms", "end_ms", "_new"),
-                        F.struct("batch_id", F.col("_new")))
-        current = (both.groupBy("corr_id").agg(F.max("batch_id").alias("batch_id"), pick.alias("_v"))
-                   .select("batch_id", "corr_id", "_v.*"))
-        changed = current.where("_new").drop("_new").persist()
+    def __call__(self, touched: DataFrame, epoch: int) -> None:
+        rows = unpack_history(touched).persist()
         try:
-            old = prior.join(changed.select("corr_id"), "corr_id", "left_semi")
-            hours = (_weighted_hours(changed.select(*PERIOD_COLUMNS), 1)
-                     .unionByName(_weighted_hours(old.select(*PERIOD_COLUMNS), -1)))
-            write_epoch(changed.select(*CHANGE_SCHEMA.fieldNames()), t.period_changes, epoch)
-            upsert_timeline_versions(spark, t.timelines, epoch, timeline_deltas(hours, "_w"))
+            new, old = self.value_of(rows), self.value_of(rows.where(~F.col("_new")))
+            changes = new if "batch_id" in new.columns else new.withColumn("batch_id", F.lit(epoch).cast("bigint"))
+            write_epoch(changes.select(*CHANGE_SCHEMA.fieldNames()), self.tables.period_changes, epoch)
+            write_timeline_changes(new, old, self.tables.timelines, epoch)
         finally:
-            changed.unpersist()
-            fresh.unpersist()
+            rows.unpersist()

@@ -18,10 +18,9 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType,
-                before: int | None = None, keep_epoch: bool = False) -> DataFrame:
-    """Rows of all epochs (or only those before ``before``), without the
-    epoch column unless ``keep_epoch``.  A table not written yet reads as
-    empty."""
+                keep_epoch: bool = False) -> DataFrame:
+    """Rows of all epochs, without the epoch column unless ``keep_epoch``.  A
+    table not written yet reads as empty."""
     full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
@@ -29,8 +28,6 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType,
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         df = spark.createDataFrame([], full)
-    if before is not None:
-        df = df.where(F.col(EPOCH) < before)
     return df if keep_epoch else df.drop(EPOCH)
 
 
@@ -58,10 +55,6 @@ class StreamTables:
     def rejects(self):
         return self.path("rejects")
 
-    @property
-    def period_states(self):
-        return self.path("period_states")
-
     @property
     def period_changes(self):
         return self.path("period_changes")
