@@ -27,9 +27,15 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
 RECORDS_PER_FILE = 2000
 READ_BYTES = 1 << 15
+# Rows read back are passed on in groups of at most so many records and bytes.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 500, 1 << 22
 CAPTURED = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)")
+# No real length has more digits, and longer ones do not fit a long.
+LENGTH_DIGITS = 18
+HEADER_BYTES = 1 << 20
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -63,52 +69,79 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int] | None:
     """The record at ``at`` and where it ends; None unless it is whole and its
     block has the digest that it states."""
     version = _VERSION_LINE.match(data, at)
-    end = data.find(b"\r\n\r\n", at)
+    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
     if not version or end < 0:
         return None
     lines = data[version.end():end].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = fields.get("content-length", "")
-    stop = end + 4 + int(length) if length.isascii() and length.isdigit() else len(data)
+    if not (length.isascii() and length.isdigit() and len(length) <= LENGTH_DIGITS):
+        return None
+    stop = end + 4 + int(length)
+    if data[stop:stop + 4] != b"\r\n\r\n":
+        return None
     block = data[end + 4:stop]
     stated = fields.get("warc-block-digest")
-    if data[stop:stop + 4] != b"\r\n\r\n" or stated and stated != f"sha1:{payload_digest(block)}":
+    if stated and stated != f"sha1:{payload_digest(block)}":
         return None
     return {"fields": fields, "block": block}, stop + 4
 
 
+def http_payload(fields: dict, block: bytes) -> tuple[bytes, int]:
+    """What a record is about and its length: for HTTP messages what follows the
+    headers and the length that these state, for all others the whole block."""
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return block, len(block)
+    head, _, payload = block.partition(b"\r\n\r\n")
+    length = _HTTP_LENGTH.search(head)
+    return payload, int(length[1]) if length and len(length[1]) <= LENGTH_DIGITS else len(payload)
+
+
 def unpack_member(data: bytes, at: int) -> tuple[bytes, int | None]:
     """What the gzip member at ``at`` holds and where it ends.  A damaged member
-    has no end and holds what could be unpacked before the damage."""
+    has no end and holds what could be unpacked before the damage, which is closed
+    in on by halves."""
     unpacker, parts, end, step = zlib.decompressobj(wbits=31), [], at, READ_BYTES
     while not unpacker.eof and end < len(data):
-        before = unpacker.copy() if step > 1 else None
+        before = unpacker.copy()
         try:
             parts.append(unpacker.decompress(data[end:end + step]))
         except zlib.error:
-            if before is None:
+            if step == 1:
                 return b"".join(parts), None
-            unpacker, step = before, 1
+            unpacker, step = before, step // 2
             continue
         end += step
     content = b"".join(parts)
     return content, min(end, len(data)) - len(unpacker.unused_data) if unpacker.eof else None
 
 
+class Starts:
+    """Where the next record can start.  Each place is searched for once, however
+    many searches come before it."""
+
+    def __init__(self, data: bytes, members: bool):
+        self.data, self.member, self.line = data, -1 if members else len(data), -1
+
+    def after(self, at: int) -> int:
+        if self.member <= at:
+            found = self.data.find(GZIP_MAGIC, at + 1)
+            self.member = found if found >= 0 else len(self.data)
+        if self.line <= at:
+            found = _VERSION_LINE.search(self.data, at + 1)
+            self.line = found.start() if found else len(self.data)
+        return min(self.member, self.line)
+
+
 def salvage(data: bytes, members: bool = True) -> Iterator[tuple[str, int, int, dict | None]]:
     """``("record", start, stop, record)`` for every sound record of a file,
     compressed or plain, and ``("gap", start, stop, None)`` for bytes between.
 
     What is found inside a gzip member has the byte range of the member.  From a
     damaged member only records that state a digest and come before another one
-    are taken.  Without ``members`` the data is searched as
-    plain records.
+    are taken.  Without ``members`` the data is searched as plain records.
     """
-    def next_start(at: int) -> int:
-        member, line = data.find(GZIP_MAGIC, at + 1) if members else -1, _VERSION_LINE.search(data, at + 1)
-        return min(member if member >= 0 else len(data), line.start() if line else len(data))
-
-    at, gap = 0, None
+    starts, at, gap = Starts(data, members), 0, None
     while at < len(data):
         if members and data.startswith(GZIP_MAGIC, at):
             content, stop = unpack_member(data, at)
@@ -118,13 +151,13 @@ def salvage(data: bytes, members: bool = True) -> Iterator[tuple[str, int, int,
                 found = [(kind, r) for kind, _, end, r in inside if r and "warc-block-digest" in r["fields"] and _VERSION_LINE.match(content, end)]
                 found += [("gap", None)] if found else []
             sound = any(r for _, r in found) or stop is not None and not content
-            stop = next_start(at) if stop is None else stop
+            stop = starts.after(at) if stop is None else stop
         else:
             plain = parse_record(data, at)
             sound, found, stop = plain is not None, [("record", plain[0])] if plain else [], plain[1] if plain else at
         if not sound:
             gap = at if gap is None else gap
-            at = next_start(at)
+            at = starts.after(at)
             continue
         if gap is not None:
             yield "gap", gap, at, None
@@ -153,18 +186,19 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     payloads = stored(pages.select("page_id", describe(F.col("html")).alias("payload")).select("page_id", "payload.*"), "payloads")
     first = stored(payloads.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
                    .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "first-copies")
-    revisits = payloads.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = payloads.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
     @F.arrow_udf("binary")
-    def pack(page_id: pa.Array, url: pa.Array, html: pa.Array, refers_to: pa.Array) -> pa.Array:
+    def pack(page_id: pa.Array, url: pa.Array, html: pa.Array, digest: pa.Array, refers_to: pa.Array) -> pa.Array:
         members = []
-        for page, address, text, other in zip(page_id, url, html, refers_to):
+        for page, address, text, code, other in zip(page_id, url, html, digest, refers_to):
             payload = (text.as_py() or "").encode("utf-8", "replace")
-            members.append(gzip_member(record(page.as_py(), address.as_py(), payload, payload_digest(payload), len(payload), other.as_py())))
+            members.append(gzip_member(record(page.as_py(), address.as_py(), payload, code.as_py(), len(payload), other.as_py())))
         return pa.array(members, pa.binary())
 
-    members = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(
-        pack("page_id", "url", "html", "refers_to").cast("string"))
+    described = pages.select("page_id", "url", "html", describe(F.col("html"))["digest"].alias("digest"))
+    members = described.join(revisits, ["page_id", "digest"], "left").select(
+        pack("page_id", "url", "html", "digest", "refers_to").cast("string"))
     (members.write.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
@@ -177,8 +211,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``, and every gap of kind ``gap``, with its file
     and byte range.
 
-    ``payload_digest`` is bare.  ``payload_bytes`` is the length the HTTP headers
-    state, also for revisits, whose ``payload`` is empty.
+    ``payload_digest`` is bare.  Of HTTP messages ``payload`` is what follows the
+    headers, and ``payload_bytes`` the length that these state, also for revisits,
+    whose ``payload`` is empty.  Other records, such as plain text or metadata,
+    have their whole block as ``payload``.  A file is read as one value, so a task
+    needs memory for its largest file.
     """
     columns = [c.split()[0] for c in RECORD.split(", ")]
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
@@ -190,23 +227,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield name, kind, start, stop, *[None] * 7
                 continue
             fields = found["fields"]
-            head, _, payload = found["block"].partition(b"\r\n\r\n")
-            length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", head)
+            payload, length = http_payload(fields, found["block"])
             yield (name, kind, start, stop, fields.get("warc-record-id"), fields.get("warc-refers-to"), fields.get("warc-type"),
                    fields.get("warc-target-uri"), fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-                   int(length[1]) if length else len(payload), payload)
+                   length, payload)
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
-                found: list[tuple] = []
+                found, size = [], 0
                 for row in rows(name.as_py(), content.as_py()):
                     found.append(row)
-                    if len(found) == 500:
-                        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
-                        found = []
+                    size += len(row[-1] or b"")
+                    if len(found) == ROWS_AT_ONCE or size > BYTES_AT_ONCE:
+                        yield table(found)
+                        found, size = [], 0
                 if found:
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+                    yield table(found)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(read, RECORD).select(columns)

@@ -1,8 +1,12 @@
 import gzip
+import os
+import random
+import time
 
 import pytest
 
 from roomflow.llm.warc import archive_and_read, gzip_member, payload_digest, read_archives, record, salvage
+from roomflow.llm.queries import archived_pages
 
 PAGES = "page_id long, url string, html string"
 
@@ -57,3 +61,60 @@ def test_members_with_several_records():
 
 def test_members_are_plain_gzip():
     assert gzip.decompress(gzip_member(sound(1)) + gzip_member(sound(2))) == sound(1) + sound(2)
+
+
+def plain_record(kind, block, length=None):
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: text/plain\r\nContent-Length: {length or len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_records_that_are_not_http_keep_their_content(spark, tmp_path):
+    text = "first line\r\n\r\nsecond, with Content-Length: 3\r\n".encode()
+    (tmp_path / "a.warc").write_bytes(plain_record("conversion", text) + plain_record("metadata", b""))
+    found = {r["record_type"]: (r["payload"], r["payload_bytes"]) for r in read_archives(spark, str(tmp_path)).collect()}
+    assert found == {"conversion": (text, len(text)), "metadata": (b"", 0)}
+
+
+def test_lengths_that_fit_no_number(spark, tmp_path):
+    # Deliberately corrupted lengths, in the headers of a page and in those of records.
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: " + b"9" * 20 + b"\r\n\r\nhello"
+    http = plain_record("response", page).replace(b"text/plain", b"application/http")
+    data = http + plain_record("x", b"lost", "7" * 20) + plain_record("x", b"lost", "7" * 5000) + sound(1)
+    (tmp_path / "a.warc").write_bytes(data)
+    found = [(r["kind"], r["payload_bytes"], r["payload"]) for r in read_archives(spark, str(tmp_path)).orderBy("start").collect()]
+    assert found == [("record", 5, b"hello"), ("gap", None, None), ("record", 6, b"page 1")]
+
+
+def test_a_repeated_id_with_other_content_loses_nothing(spark):
+    pages = [(1, "http://a/", "common"), (2, "http://b/", "common"), (2, "http://b/", "only here"), (3, "http://c/", "x")]
+    found = sorted((r["record_id"], r["record_type"], r["payload"]) for r in archive_and_read(spark.createDataFrame(pages, PAGES)).collect())
+    assert found == [("<urn:page:1>", "response", b"common"), ("<urn:page:2>", "response", b"only here"),
+                     ("<urn:page:2>", "revisit", b""), ("<urn:page:3>", "response", b"x")]
+
+
+def test_salvage_takes_time_in_step_with_the_damage():
+    pick = random.Random(2)
+
+    def seconds(members):
+        data = bytearray()
+        for n in range(members):
+            member = bytearray(gzip_member(record(n, None, pick.randbytes(15_000), "", 15_000, None)))
+            member[len(member) // 2] ^= 255  # deliberately corrupted
+            data += member
+        start = time.perf_counter()
+        assert not any(r for _, _, _, r in salvage(bytes(data)))
+        return time.perf_counter() - start
+
+    seconds(50)
+    assert seconds(1600) < 8 * seconds(400) + 0.5
+
+
+def test_stored_pages_equal_the_definition(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    first = {}
+    for page in sorted(pages):
+        first.setdefault(pages[page], page)
+    expected = sorted((p, len(b), payload_digest(b), "response" if first[b] == p else "revisit", None if first[b] == p else first[b])
+                      for p, b in pages.items())
+    assert sorted(map(tuple, archived_pages(spark, folder).collect())) == expected
