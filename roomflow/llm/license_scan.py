@@ -1,11 +1,12 @@
 """Licences of files, by similarity to known statements and texts and by folder.
 
 Texts are compared as TF-IDF vectors of words; the similarity is the cosine.
-Statements, source headers and short licence texts are looked for anywhere in a
-file, also across line breaks: each is compared with every run of as many words
-that starts with one of its words.  Licence files are also compared as a whole
-with the licence texts.  A file without a licence of its own takes that of the
-nearest folder above it that holds a licence file.
+Statements, source headers and licence texts are looked for anywhere in a file,
+also across line breaks; of a long licence text, its beginning.  A template is
+compared only where it lines up with one of its few rarest telling words, and there
+with the run that has most of its words.  Licence files are also compared as a whole with
+the licence texts.  A file without a licence of its own takes that of
+the nearest folder above it that holds a licence file.
 """
 
 import math
@@ -54,8 +55,10 @@ TITLES = [
     ("GPL-3.0", "GNU General Public License version 3"), ("ISC", "ISC License"), ("MIT", "MIT License"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
-# Licence texts of up to so many words are also looked for inside files.
-SHORT_TEXT = 250
+# So many words of each licence text are looked for inside files.
+OPENING_WORDS = 250
+# Each template is lined up by so many of its words.
+ANCHORS = 3
 # Files are searched in blocks with so many starts of runs.
 BLOCK = 512
 MIN_COSINE = 0.8
@@ -99,6 +102,13 @@ def telling_words(vector: dict[str, float], min_cosine: float) -> list[str]:
     return found
 
 
+def anchors(words: list[str], vector: dict[str, float], min_cosine: float) -> list[tuple[str, int]]:
+    """The telling words that the template repeats least, the heaviest first, with
+    their first place in it."""
+    telling = telling_words(vector, min_cosine)
+    return [(w, words.index(w)) for w in sorted(telling, key=lambda w: (words.count(w), -vector[w]))[:ANCHORS]]
+
+
 def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The most similar statement or licence text of each file of ``files
     (path, text)`` that has one: ``path, licence, similarity``.
@@ -107,8 +117,8 @@ def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     empty texts have none.
     """
     texts = licence_texts()
-    short = [x for x in texts if len(statement_words(x[1])) <= SHORT_TEXT]
-    templates = [(k, statement_words(t), False) for k, t in STATEMENTS + short] + [(k, statement_words(t), True) for k, t in TITLES + texts]
+    templates = [(k, statement_words(t)[:OPENING_WORDS], False) for k, t in STATEMENTS + texts]
+    templates += [(k, statement_words(t), True) for k, t in TITLES + texts]
     longest = max(len(words) for _, words, whole in templates if not whole)
 
     files = files.select("path", _words(F.col("text")).alias("words"))
@@ -138,14 +148,17 @@ def find_statements(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
              .groupBy("piece", "template").agg(F.sum(F.col("part") * F.col("part")).alias("share"))
              .where(F.col("share") >= min_cosine ** 2 - 1e-9).select("piece", "template"))
     known = F.broadcast(spark.createDataFrame(
-        [(i, k, len(words), [] if whole else sorted(set(words))) for i, (k, words, whole) in enumerate(templates)],
-        "template int, licence string, length int, vocabulary array<string>"))
-    begins = F.when(F.col("whole"), F.array(F.lit(1))).otherwise(F.filter(
-        F.sequence(F.lit(1), F.least(F.size("words"), F.lit(BLOCK))), lambda at: F.array_contains("vocabulary", F.get("words", at - 1))))
-    runs = (pieces.join(pairs, "piece").join(known, "template")
-            .select("path", "piece", "template", "licence", "whole", "length", "words", F.explode(begins).alias("at"))
-            .withColumn("word", F.explode(F.slice("words", F.col("at"), F.when(F.col("whole"), F.size("words")).otherwise(F.col("length"))))))
-    run = ["path", "piece", "template", "licence", "at"]
+        [(i, k, len(words), [] if whole else anchors(words, v, min_cosine), sorted(v)) for i, ((k, words, whole), v) in enumerate(zip(templates, vectors))],
+        "template int, licence string, length int, anchors array<struct<word:string,place:int>>, vocabulary array<string>"))
+    places = F.filter(F.transform("words", lambda w, at: F.when(F.array_contains("anchors.word", w), at)), lambda at: F.isnotnull(at))
+    lined_up = F.transform(places, lambda at: at + 1 - F.element_at(F.filter(
+        "anchors", lambda a: a["word"] == F.get("words", at)), 1)["place"])
+    starts = F.array_distinct(F.transform(F.filter(lined_up, lambda at: at <= BLOCK), lambda at: F.greatest(at, F.lit(1))))
+    fullest = F.array_max(F.transform(starts, lambda at: F.struct(
+        F.size(F.array_intersect(F.slice("words", at, F.col("length")), "vocabulary")).alias("n"), (-at).alias("before"))))
+    compared = F.when(F.col("whole"), F.col("words")).otherwise(F.slice("words", -fullest["before"], F.col("length")))
+    run = ["path", "piece", "template", "licence"]
+    runs = pieces.join(pairs, "piece").join(known, "template").select(*run, F.explode(compared).alias("word"))
     idf = F.broadcast(spark.createDataFrame([(w, x) for w, x in weights.items() if w], "word string, idf double"))
     weight = F.col("n") * F.coalesce("idf", F.lit(weights[""]))
     cosines = (runs.groupBy(*run, "word").agg(F.count("*").alias("n")).join(idf, "word", "left")
