@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomflow.operators import tables as TB
 from roomflow.operators.periods import periods_by_time
 from roomflow.operators.timelines import timelines_from_periods
+from roomflow.operators.visitor_summaries import visitor_summaries
 from roomflow.plans import queries as Q
 from roomflow.sources import payloads as PL
 from roomflow.sources.event_lines import classify_lines, decode_event_lines, rejected_event_lines
@@ -131,6 +132,12 @@ def write_added_timelines(spark: SparkSession, tables_dir: str, out: str,
     write_table(Q.add_periods_to_timelines(spark, tables_dir), out, mode=mode)
 
 
+def write_visitor_summaries(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """A summary of the visitors of every room and day, for ``visitors_between``;
+    ``add_summaries`` adds those of later days."""
+    write_table(visitor_summaries(Q.periods(spark, tables_dir)), out, mode=mode)
+
+
 def ingest_event_files(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Plain text files of JSON event lines to the tables ``presence``,
     ``timelines`` and ``rejects`` below ``out``; returns the timelines."""
@@ -175,4 +182,5 @@ JOBS = {
     "upsert-periods": write_upserted_periods,
     "upsert-timelines": write_upserted_timelines,
     "add-to-timelines": write_added_timelines,
+    "visitor-summaries": write_visitor_summaries,
 }

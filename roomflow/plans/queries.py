@@ -7,7 +7,7 @@ and every query runs over whole tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomflow.operators import approx, contacts, forecast, occupancy, quality, series, sessions, visits
+from roomflow.operators import approx, contacts, exposure, forecast, occupancy, quality, series, sessions, visitor_summaries, visits
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -24,6 +24,7 @@ HEADCOUNT_AT_MS = 1771237800000  # 2026-02-16 10:30 UTC
 CONTACT_INDEX_USER = "emp-000000003"
 CONTACT_MIN_MINUTES = 15
 CONTACT_MAX_HOPS = 3
+EXPOSED_SINCE_MS = 1770595200000  # 2026-02-09 00:00 UTC
 CROWDING_THRESHOLD = 10
 SERIES_ROOM = "hq-atrium"
 LOCAL_ZONE = "Asia/Kolkata"
@@ -344,6 +345,13 @@ def contact_trace_hops(spark, tables_dir, index_user: str = CONTACT_INDEX_USER,
     return contacts.contact_trace_hops(periods(spark, tables_dir), index_user, min_minutes, max_hops)
 
 
+def exposure_spread(spark, tables_dir, index_user: str = CONTACT_INDEX_USER,
+                    since_ms: int = EXPOSED_SINCE_MS, needed: int = CONTACT_MIN_MINUTES):
+    """Everyone whom ``index_user``, carrying since ``since_ms``, can have exposed,
+    with the earliest time and its carrier."""
+    return exposure.exposure_spread(periods(spark, tables_dir), index_user, since_ms, needed)
+
+
 def overlapping_user_periods(spark, tables_dir):
     """Pairs of one person's overlapping visits, a sign of shared badges or bad data."""
     return contacts.overlapping_user_periods(periods(spark, tables_dir))
@@ -366,6 +374,12 @@ def approx_frequent_badges(spark, tables_dir):
     return approx.frequent_badges(location_events(spark, tables_dir, ["user_id"]))
 
 
+def visitors_over_date_ranges(spark, tables_dir):
+    """Per room and day with a visitor, the estimated distinct people of the last 7
+    and 28 days, from daily summaries."""
+    return visitor_summaries.trailing_visitors(visitor_summaries.visitor_summaries(periods(spark, tables_dir)))
+
+
 # --- event quality --------------------------------------------------------
 
 def period_anomalies(spark, tables_dir):
