@@ -55,5 +55,6 @@ def compressed_sizes(text: Column, dictionaries: list[bytes], prepare: Callable[
 
 
 def dictionary_from(texts: list[str], prepare: Callable[[str], bytes], size: int) -> bytes:
-    """Sample texts joined into one dictionary of at most ``size`` bytes."""
+    """Sample texts joined into one dictionary of at most ``size`` bytes; texts
+    beyond that are not used."""
     return b"\n".join(prepare(t) for t in texts)[:size]

@@ -2,10 +2,12 @@
 
 Explicit rules decide first.  For all other pages the host decides, by how many
 of its labelled pages turned out bad.  Most hosts have few labels, so a host's
-share is shrunk towards that of its registered domain, the domain's towards its
-suffix and the suffix's towards the overall share.  Each prior is a beta
-distribution whose weight is fitted to how much the groups of a level really
-differ.  A host is blocked only if even the lower bound of its share is too high.
+share is shrunk towards what is known without it: the other hosts of its registered
+domain, the other domains of its suffix, and all pages.
+
+How far each of them can be trusted is learned from the labels: from how much the
+hosts of a domain, the domains of a suffix and the suffixes really vary.  A beta distribution with the mean and the spread that follow is the host's
+prior.  A host is blocked only if even the lower bound of its share is too high.
 """
 
 from collections.abc import Sequence
@@ -18,7 +20,8 @@ from roomflow.llm.text import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 MAX_BAD_SHARE, BOUND_DEVIATIONS = 0.5, 1.645
-LEVELS = ("suffix", "domain", "host")
+# A prior counts for at least so many pages, however much hosts differ.
+LEAST_WEIGHT = 0.1
 # Second-level names that act as part of the suffix below two-letter endings.
 SHARED_SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
@@ -47,7 +50,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def registered_domain(host: Column) -> tuple[Column, Column]:
     """Registered domain and public suffix of a host, by rule: the last label,
-    or the last two below endings such as ``co.uk``."""
+    or the last two below endings such as ``co.uk``.  User names and ports are left
+    out.  An IP address is a domain of its own, without a suffix."""
+    host = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    address = host.rlike(r"^[0-9]+(\.[0-9]+){3}$|^\[")
     labels = F.split(host, r"\.")
     two = (F.size(labels) > 2) & (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*SHARED_SECOND_LEVELS)
     suffix_labels = F.when(two, 2).otherwise(1)
@@ -55,48 +61,88 @@ def registered_domain(host: Column) -> tuple[Column, Column]:
     def last(count: Column) -> Column:
         return F.array_join(F.slice(labels, F.greatest(F.size(labels) - count + 1, F.lit(1)), count), ".")
 
-    return last(suffix_labels + 1), last(suffix_labels)
+    return F.when(address, host).otherwise(last(suffix_labels + 1)), F.when(address, "").otherwise(last(suffix_labels))
+
+
+def variance_inside(groups: DataFrame) -> float:
+    """How much the members of one group vary in their share of bad pages.
+
+    ``groups`` have sums over their members' pages (``n``, bad ``k``) and over the
+    squares of these (``n_within``, ``k_within``).  Within a group, two pages of one
+    member are more often both bad than two of different members; the difference is
+    the variance.  Groups count by how well they tell both chances.
+    """
+    same, other = F.col("n_within") - F.col("n"), F.col("n") * F.col("n") - F.col("n_within")
+    difference = (F.col("k_within") - F.col("k")) / same - (F.col("k") * F.col("k") - F.col("k_within")) / other
+    weight = same * other / (same + other)
+    found = groups.where((same > 0) & (other > 0)).agg(F.sum(weight * difference) / F.sum(weight)).first()[0]
+    return max(found or 0.0, 0.0)
+
+
+def _widened(weight: Column, likeness: float) -> Column:
+    """A member's prior from that of its group.  Members vary, so it counts for
+    fewer pages; ``likeness`` is their variance as a part of the largest possible."""
+    return F.greatest(1 / (1 / (weight + 1) + likeness) - 1, F.lit(LEAST_WEIGHT))
+
+
+def _updated(mean: Column, weight: Column, k: Column, n: Column, squares: Column, likeness: float) -> tuple[Column, Column]:
+    """Mean and weight of a group's prior after ``n`` pages, ``k`` of them bad.
+    Pages of one member are alike and together count for fewer; ``squares`` sums
+    the squares of the members' pages."""
+    pages = F.when(n > 0, n / (1 + likeness * squares / F.greatest(n, F.lit(1)))).otherwise(0.0)
+    bad = F.when(n > 0, pages * k / F.greatest(n, F.lit(1))).otherwise(0.0)
+    return (mean * weight + bad) / (weight + pages), weight + pages
+
+
+def lower_bound(a: Column, b: Column) -> Column:
+    """What a beta variable exceeds with a probability of 95%: its mean less some
+    standard deviations, more of them the longer its lower tail."""
+    total = a + b
+    deviation = F.sqrt(a * b / (total * total * (total + 1)))
+    skew = 2 * (b - a) * F.sqrt(total + 1) / ((total + 2) * F.sqrt(a * b))
+    away = BOUND_DEVIATIONS - (BOUND_DEVIATIONS ** 2 - 1) * skew / 6
+    return F.greatest(F.least(a / total - F.greatest(away, F.lit(0.0)) * deviation, F.lit(1.0)), F.lit(0.0))
 
 
 def host_reputations(pages: DataFrame) -> DataFrame:
     """``host``, ``bad_share`` and ``lower_bound`` from ``pages (host, bad)``.
 
     ``bad`` is true, false or, for pages without a label, null.  Hosts without
-    labels get what their domain, suffix or all pages suggest.
+    labels get what their domain, suffix or all pages suggest.  A host's share is
+    above ``lower_bound`` with a probability of 95%.
     """
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
     domain, suffix = registered_domain(F.col("host"))
     hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "host-outcomes")
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
-    above = None
-    for level, parent in zip(LEVELS, (None, *LEVELS)):
-        keys = [c for c in (level, parent) if c]
-        groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        if above is None:
-            groups = groups.withColumn("prior", F.lit(((total["k"] or 0) + 0.5) / ((total["n"] or 0) + 1)))
-        else:
-            groups = groups.join(above, parent)
-        weight = _prior_weight(groups)
-        a = F.col("k") + weight * F.col("prior")
-        b = F.col("n") - F.col("k") + weight * (1 - F.col("prior"))
-        posterior = groups.select(*keys, a.alias("a"), b.alias("b"))
-        above = stored(posterior.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("prior"), "a", "b"), f"{level}-reputation")
-        if level != "host":
-            above = above.select(level, "prior")
-    a, b = F.col("a"), F.col("b")
-    deviation = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
-    return above.select("host", F.col("prior").alias("bad_share"),
-                        F.greatest(F.col("prior") - BOUND_DEVIATIONS * deviation, F.lit(0.0)).alias("lower_bound"))
-
-
-def _prior_weight(groups: DataFrame) -> float:
-    """How many labelled pages the prior counts for, by the method of moments:
-    the more groups differ beyond chance, the less."""
-    n, spread = F.col("n"), F.col("prior") * (1 - F.col("prior"))
-    excess, possible = groups.agg(
-        F.sum(F.pow(F.col("k") - n * F.col("prior"), 2) - n * spread), F.sum(n * (n - 1) * spread)).first()
-    correlation = min(max((excess or 0) / possible if possible else 0.0, 1e-3), 0.999)
-    return 1 / correlation - 1
+
+    def together(groups: DataFrame, *keys: str) -> DataFrame:
+        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum(F.col("n") * F.col("n")).alias("n_within"),
+                                         F.sum(F.col("k") * F.col("k")).alias("k_within"))
+
+    domains = stored(together(hosts, "domain", "suffix"), "domain-outcomes")
+    suffixes = stored(together(domains, "suffix"), "suffix-outcomes")
+    every = together(suffixes)
+    total = every.first()
+    share = ((total["k"] or 0) + 0.5) / ((total["n"] or 0) + 1)
+    of_hosts, of_domains, of_suffixes = (variance_inside(groups) for groups in (domains, suffixes, every))
+
+    def above(groups: DataFrame, key: str) -> DataFrame:
+        return groups.select(key, *[F.col(c).alias(f"{key}_{c}") for c in ("n", "k", "n_within")])
+
+    known = hosts.join(above(domains, "domain"), "domain").join(above(suffixes, "suffix"), "suffix")
+    n, k = F.col("n"), F.col("k")
+    most = share * (1 - share)
+    of_hosts, of_domains, of_suffixes = (min(v / most, 0.999) for v in (of_hosts, of_domains, of_suffixes))
+    mean, weight = F.lit(share), _widened((total["n"] or 0) - F.col("suffix_n") + 1, of_suffixes)
+    mean, weight = _updated(mean, weight, F.col("suffix_k") - F.col("domain_k"), F.col("suffix_n") - F.col("domain_n"),
+                            F.col("suffix_n_within") - F.col("domain_n") * F.col("domain_n"), of_domains + of_hosts)
+    known = known.withColumns({"mean": mean, "weight": _widened(weight, of_domains)})
+    mean, weight = _updated(F.col("mean"), F.col("weight"), F.col("domain_k") - k, F.col("domain_n") - n,
+                            F.col("domain_n_within") - n * n, of_hosts)
+    known = known.withColumns({"mean": mean, "weight": _widened(weight, of_hosts)})
+    a, b = k + F.col("weight") * F.col("mean"), n - k + F.col("weight") * (1 - F.col("mean"))
+    return known.select("host", a.alias("a"), b.alias("b")).select(
+        "host", (F.col("a") / (F.col("a") + F.col("b"))).alias("bad_share"), lower_bound(F.col("a"), F.col("b")).alias("lower_bound"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:

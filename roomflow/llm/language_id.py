@@ -40,9 +40,10 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, sample_per_language: int = 150, chars_per_text: int = 1000) -> LanguageModel:
     """Build a dictionary per value of ``lang`` from rows ``(doc_id, text, lang)``.
 
-    The sample is bounded: about ``sample_per_language`` texts of each
-    language, chosen by a hash of the id, with ``chars_per_text`` characters
-    each.  Rows without a language or text are left out.
+    The sample is bounded: of each language so many texts, chosen by a hash of the
+    id and with ``chars_per_text`` characters each, as fill ``LANGUAGE_BYTES``.
+    That takes about 32 texts of full length; ``sample_per_language`` are drawn, so
+    that short ones fill it too.  Rows without a language or text are left out.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}

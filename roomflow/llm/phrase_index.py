@@ -104,6 +104,11 @@ class Block:
         self.vocabulary = list(numbers)
 
 
+def rarest_word(window: np.ndarray, places: list[np.ndarray]) -> int:
+    """Position in the window of the word that occurs least."""
+    return min(range(len(window)), key=lambda k: len(places[window[k]]))
+
+
 def window_starts(window: np.ndarray, places: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
     """Places where a window starts, and whether each is an exact phrase.
 
@@ -138,12 +143,14 @@ def search_segment(segment: dict, block: Block, slack: int) -> tuple[dict[int, l
     near: dict[int, set] = {}
     for item_id, windows in block.items:
         length = len(windows[0])
-        found = [window_starts(w, places, slack if length == block.window_words else 0)
-                 for w in windows if present[w].all()]
-        if not found:
+        windows = [w for w in windows if present[w].all()]
+        if not windows:
             continue
+        found = [window_starts(w, places, slack if length == block.window_words else 0) for w in windows]
+        # A near match can seem to start before its document, but its rarest word stands in it.
+        inside = np.concatenate([f[0] + rarest_word(w, places) for f, w in zip(found, windows)])
         starts, exact = (np.concatenate(x) for x in zip(*found))
-        docs = np.searchsorted(doc_starts, starts, side="right") - 1
+        docs = np.searchsorted(doc_starts, inside, side="right") - 1
         hits = np.unique(starts[exact])
         # A range ends where the next window does not touch it.
         breaks = np.flatnonzero(np.diff(hits) > length) + 1
@@ -152,7 +159,7 @@ def search_segment(segment: dict, block: Block, slack: int) -> tuple[dict[int, l
             start = int(run[0] - doc_starts[doc])
             spans.setdefault(doc, []).append((item_id, start, int(run[-1] - doc_starts[doc]) + length))
         for doc in set(docs[~exact].tolist()) - set(docs[exact].tolist()):
-            near.setdefault(max(doc, 0), set()).add(item_id)
+            near.setdefault(doc, set()).add(item_id)
     return spans, near
 
 
@@ -187,7 +194,8 @@ def find_passages(index: DataFrame, items: DataFrame, window_words: int = WINDOW
     word ranges ``start`` to ``stop - 1`` where windows of an item occur as exact
     phrases) and ``near_items`` (items of which a window occurs only with words
     up to ``slack`` places off).  An item shorter than ``window_words`` is one
-    window and is matched exactly; an item without words never matches.
+    window and is matched exactly; an item without words never matches.  Documents
+    without words, null texts among them, have no match; other columns are ignored.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0

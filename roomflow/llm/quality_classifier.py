@@ -35,9 +35,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_texts: int = 400,
                 calibration_texts: int = 1500, chars_per_text: int = 700) -> QualityModel:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, quality)``.
 
-    The sample is bounded and chosen by a hash of the id: per class about
-    ``dictionary_texts`` texts, with ``chars_per_text`` characters each, for
-    the dictionary, and ``calibration_texts`` whole texts for the curve.
+    The sample is bounded and chosen by a hash of the id.  Per class about
+    ``calibration_texts`` whole texts serve for the curve, and so many others, with
+    ``chars_per_text`` characters each, as fill a dictionary of
+    ``DICTIONARY_BYTES``.  That takes about 160 texts of full length;
+    ``dictionary_texts`` are drawn, so that short ones fill it too.
     Labels other than 0 and 1 are left out.  With one class missing every
     score is the share of label 1, and 0.5 without any label.
     """

@@ -1,7 +1,9 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from roomflow.llm import phrase_index
 from roomflow.llm.phrase_index import build_index, contamination, find_passages
@@ -51,6 +53,50 @@ def test_words_slightly_out_of_place_are_in_proximity(spark):
         (1, [("7", 0, 13)], []), (2, [], ["7"]), (3, [], []), (4, [], []), (4, [], [])]
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 1 << 23])
+def test_near_matches_name_the_right_document(spark, monkeypatch, segment_bytes):
+    """Passages whose words are dropped, added or swapped, also at the start."""
+    pick = random.Random(9)
+    items = [(i, " ".join(pick.sample([f"w{n}" for n in range(60)], 15))) for i in range(12)]
+    rows = []
+    for i in range(90):
+        words = items[pick.randrange(12)][1].split()
+        at = pick.randrange(4)
+        if i % 3 == 0:
+            words[at], words[at + 1] = words[at + 1], words[at]
+        elif i % 3 == 1:
+            words.insert(at + 1, "more")
+        rows.append((i, " ".join(words[pick.randrange(3):] + pick.choices(["x", "y"], k=pick.randrange(4)))))
+    rows += [(100 + i, "x y " * (i % 3)) for i in range(20)]
+
+    def near(own, window, exact):
+        """By definition: some place of the rarest word puts each word at most two
+        places off, or none."""
+        rarest = min(range(13), key=lambda k: (counts[window[k]], k))
+        slack = 0 if exact else 2
+        return any(all(any(0 <= at - rarest + k + d < len(own) and own[at - rarest + k + d] == w for d in range(-slack, slack + 1))
+                       for k, w in enumerate(window)) for at, word in enumerate(own) if word == window[rarest])
+
+    monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", segment_bytes)
+    docs = documents(spark, pick.sample(rows, len(rows))).coalesce(1)
+    index = build_index(docs)
+    if segment_bytes == 1:  # every document is a segment of its own, with its own rarest words
+        counts_of = {i: Counter(t.split()) for i, t in rows}
+    else:
+        counts_of = dict.fromkeys((i for i, _ in rows), sum((Counter(t.split()) for _, t in rows), Counter()))
+    found = by_id(find_passages(index, documents(spark, items, ITEMS)), "near_items")
+    total = 0
+    for i, text in rows:
+        counts, own, expected = counts_of[i], text.split(), []
+        for item, passage in items:
+            windows = [passage.split()[k:k + 13] for k in range(3)]
+            if any(near(own, w, False) for w in windows) and not any(near(own, w, True) for w in windows):
+                expected.append(str(item))
+        total += len(expected)
+        assert found[i] == sorted(expected), text
+    assert total > 20
+
+
 def test_rarest_word_leads():
     places = [np.arange(1000), np.array([17, 500])]
     starts, exact = phrase_index.window_starts(np.array([0, 0, 1]), places, 0)
