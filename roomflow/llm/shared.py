@@ -3,6 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,34 @@ from pyspark.sql import functions as F
 HASH_SPACE = 1 << 62
 
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
+
+@contextmanager
+def run_folder(spark: SparkSession) -> Iterator[str]:
+    """Put every intermediate table made inside the ``with`` block into one new
+    folder, whose path this gives, and delete that folder at the end.
+
+    Results read from these tables, so write or collect them inside the block.
+    Without it, intermediate tables stay in the shared folder.
+    """
+    folder = shared_folder(spark, "run")
+    before = _run_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _run_folder.reset(before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new folder path below the folder that all executors share.
 
     That is ``spark.checkpoint.dir``.  A session on one machine may leave it
     unset and gets a temporary folder; any other session must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _run_folder.get() or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
