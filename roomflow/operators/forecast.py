@@ -19,7 +19,7 @@ WEEK_MS = 7 * 24 * HOUR_MS
 HOURS_PER_WEEK = 168
 
 
-def _slot_of_week(hour: F.Column) -> F.Column:
+def slot_of_week(hour: F.Column) -> F.Column:
     """Hour of the week, 0..167, in UTC (epoch day 0 was a Thursday; the
     offset is irrelevant as long as it is applied consistently)."""
     return F.pmod((hour / HOUR_MS).cast("bigint"), F.lit(HOURS_PER_WEEK))
@@ -37,7 +37,7 @@ def fit_profile(history: DataFrame, as_of_ms: int, decay: float = 0.5) -> DataFr
     the hours up to ``as_of_ms``."""
     past = history.where(F.col("hour_ms") <= as_of_ms)
     weight = F.pow(F.lit(decay), F.floor((F.lit(as_of_ms) - F.col("hour_ms")) / WEEK_MS))
-    return (past.groupBy("room_id", _slot_of_week(F.col("hour_ms")).alias("_slot"))
+    return (past.groupBy("room_id", slot_of_week(F.col("hour_ms")).alias("_slot"))
             .agg((F.sum(weight * F.col("mean_occupancy")) / F.sum(weight)).alias("forecast_occupancy"),
                  F.count(F.lit(1)).alias("history_weeks")))
 
@@ -53,7 +53,7 @@ def occupancy_forecast(timelines: DataFrame, horizon_hours: int = HOURS_PER_WEEK
     profile = fit_profile(hourly_history(timelines), as_of_ms, decay)
     hours = F.sequence(F.lit(as_of_ms + HOUR_MS), F.lit(as_of_ms + horizon_hours * HOUR_MS), F.lit(HOUR_MS).cast("bigint"))
     ahead = (profile.select("room_id").distinct().select("room_id", F.explode(hours).alias("hour_ms"))
-             .withColumn("_slot", _slot_of_week(F.col("hour_ms"))))
+             .withColumn("_slot", slot_of_week(F.col("hour_ms"))))
     same = ahead["room_id"].eqNullSafe(profile["room_id"]) & (ahead["_slot"] == profile["_slot"])
     return (ahead.join(profile, same, "left")
             .select(ahead["room_id"], "hour_ms",

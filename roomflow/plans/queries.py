@@ -7,7 +7,7 @@ and every query runs over whole tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomflow.operators import approx, contacts, exposure, forecast, occupancy, quality, series, sessions, visitor_summaries, visits
+from roomflow.operators import approx, contacts, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -304,6 +304,11 @@ def room_transitions(spark, tables_dir):
     return visits.room_transitions(periods(spark, tables_dir))
 
 
+def room_move_forecast(spark, tables_dir):
+    """People expected to move between each two rooms in each hour of the coming week."""
+    return moves.room_move_forecast(periods(spark, tables_dir))
+
+
 def daily_unique_visitors(spark, tables_dir):
     """Distinct people and visits per room and UTC day."""
     return visits.daily_unique_visitors(periods(spark, tables_dir))
