@@ -5,6 +5,7 @@
   python -m roomflow ingest TABLES_DIR EVENTS_OUT REJECTS_OUT
   python -m roomflow ingest-files FOLDER OUT       text event files to periods and timelines
   python -m roomflow refresh TABLES_DIR UPDATES_DIR OUT   stored tables plus period changes
+  python -m roomflow add-visit TIMELINES OUT ROOM START_MS END_MS   count one more visit by hand
   python -m roomflow stream EVENTS_DIR TABLES CHECKPOINT [--every "1 minute"]
   python -m roomflow stream-files FOLDER TABLES CHECKPOINT [--every "1 minute"]   the same from text files
   python -m roomflow reset TABLES                  empty a streaming job's tables
@@ -17,6 +18,7 @@ existing output folder is an error unless ``--overwrite`` is given.
 import argparse
 import logging
 
+from roomflow.operators.tables import add_visit
 from roomflow.plans import jobs, queries
 from roomflow.session import build_session
 from roomflow.sources.tables import write_table
@@ -55,6 +57,12 @@ def main(argv=None):
     u.add_argument("tables_dir")
     u.add_argument("updates_dir")
     u.add_argument("out")
+    h = sub.add_parser("add-visit", help="add one visit to a written timeline table")
+    h.add_argument("timelines")
+    h.add_argument("out")
+    h.add_argument("room")
+    h.add_argument("start_ms", type=int)
+    h.add_argument("end_ms", type=int)
     t = sub.add_parser("stream", help="fold arriving event files into periods and timelines")
     t.add_argument("events_dir")
     t.add_argument("tables")
@@ -88,6 +96,8 @@ def main(argv=None):
         jobs.ingest_event_files(spark, a.folder, a.out, mode=mode)
     elif a.cmd == "refresh":
         jobs.refresh_stored_tables(spark, a.tables_dir, a.updates_dir, a.out, mode=mode)
+    elif a.cmd == "add-visit":
+        write_table(add_visit(spark.read.parquet(a.timelines), a.room, a.start_ms, a.end_ms), a.out, mode=mode)
     elif a.cmd == "stream":
         streaming.run_to_end(streaming.presence_job(
             spark, a.events_dir, StreamTables(a.tables), a.checkpoint, available_now=not a.every, processing_time=a.every))

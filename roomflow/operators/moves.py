@@ -69,7 +69,8 @@ def forecast_moves(moves: DataFrame, first_ms: int, last_ms: int) -> DataFrame:
     pairs = moves.groupBy("from_room", "to_room").agg((F.sum("people") / n_hours).alias("mean"))
     rooms = pairs.groupBy("from_room").agg(F.sum("mean").alias("room_mean"))
     usual = F.col("room_mean") * F.col("n_hours") * F.col("common")
-    rhythm = (rooms.crossJoin(F.broadcast(common)).join(by_slot, ["from_room", "slot"], "left")  # 168 rows per room
+    every_slot = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_WEEK - 1).cast("bigint")))
+    rhythm = (rooms.withColumn("slot", every_slot).join(F.broadcast(common), "slot").join(by_slot, ["from_room", "slot"], "left")
               .select("from_room", "slot", (F.col("common") * (F.coalesce("people", F.lit(0)) + PRIOR_MOVES) / (usual + PRIOR_MOVES)).alias("rhythm")))
     ahead = spark.range(1).select(_hours(last_ms + HOUR_MS, HOURS_PER_WEEK).alias("hour_ms")).withColumn("slot", slot_of_week(F.col("hour_ms")))
     return (pairs.join(rhythm, "from_room").join(F.broadcast(ahead), "slot")

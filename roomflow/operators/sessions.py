@@ -50,3 +50,19 @@ def estimate_missing_exits(periods: DataFrame) -> DataFrame:
     stay = F.round(F.coalesce("_stay", F.lit(float(overall[0]) if overall else 0.0))).cast("bigint")
     return (open_periods(periods).join(by_room, "room_id", "left")
             .select("corr_id", "user_id", "room_id", "start_ms", (F.col("start_ms") + stay).alias("end_ms")))
+
+
+def missing_exit_error(periods: DataFrame) -> DataFrame:
+    """How far estimated exits are off: hides the exits of a fifth of all visits,
+    chosen by a hash, and estimates them from the rest.  Returns the number of
+    ``visits`` judged, the mean absolute ``error_ms`` and, to compare, the
+    ``median_error_ms`` of adding one median to every start."""
+    hidden = F.pmod(F.xxhash64("corr_id"), F.lit(5)) == 0
+    known = visits(periods)
+    shown = known.withColumn("end_ms", F.when(~hidden, F.col("end_ms")))
+    overall = room_dwell_percentiles(shown.withColumn("room_id", F.lit("all"))).select("p50_ms").first()
+    median = F.lit(float(overall[0]) if overall else 0.0)
+    truth = known.where(hidden).select("corr_id", F.col("end_ms").alias("_true"))
+    return (estimate_missing_exits(shown).join(truth, "corr_id")
+            .agg(F.count("*").alias("visits"), F.avg(F.abs(F.col("end_ms") - F.col("_true"))).alias("error_ms"),
+                 F.avg(F.abs(F.col("start_ms") + median - F.col("_true"))).alias("median_error_ms")))

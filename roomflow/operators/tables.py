@@ -9,8 +9,8 @@ group like any other value.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import SLOTS
-from roomflow.functions.timeline import occupancy_counts
+from roomflow.functions.time import HOUR_MS, SLOTS, minute_of_hour
+from roomflow.functions.timeline import add_presence, occupancy_counts
 from roomflow.operators.periods import PERIOD_COLUMNS, latest_values
 from roomflow.operators.timelines import TIMELINE_KEYS, add_timelines, period_hours
 
@@ -51,6 +51,19 @@ def add_to_timelines(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return add_timelines(stored, fresh)
 
 
+def add_visit(timelines: DataFrame, room: str | None, start_ms: int, end_ms: int) -> DataFrame:
+    """Timelines with one more person in ``room`` from ``start_ms`` to ``end_ms``,
+    such as a visitor who was let in without a badge.  Hours without a row get one."""
+    hours = list(range(start_ms - start_ms % HOUR_MS, end_ms + 1, HOUR_MS))
+    visit = timelines.sparkSession.createDataFrame(
+        [(room, h, max(start_ms, h), min(end_ms, h + HOUR_MS - 1)) for h in hours], "_room string, _hour long, _from long, _to long")
+    same = F.col("room_id").eqNullSafe(F.col("_room")) & (F.col("hour_ms") == F.col("_hour"))
+    added = add_presence(F.col("occupancies"), minute_of_hour(F.col("_from")), minute_of_hour(F.col("_to")))
+    return timelines.join(F.broadcast(visit), same, "full").select(
+        F.when(F.col("_hour").isNull(), F.col("room_id")).otherwise(F.col("_room")).alias("room_id"), F.coalesce("hour_ms", "_hour").alias("hour_ms"),
+        F.when(F.col("_hour").isNull(), F.col("occupancies")).otherwise(added).alias("occupancies"))
+
+
 def changed_values(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Old and current value of every corr_id of a period changelog."""
     current = latest_values(updates)

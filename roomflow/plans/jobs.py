@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import tables as TB
+from roomflow.operators.moves import move_forecast_error
 from roomflow.operators.periods import periods_by_time
+from roomflow.operators.sessions import missing_exit_error
 from roomflow.operators.timelines import timelines_from_periods
 from roomflow.operators.visitor_summaries import visitor_summaries
 from roomflow.plans import queries as Q
@@ -138,6 +140,34 @@ def write_visitor_summaries(spark: SparkSession, tables_dir: str, out: str, mode
     write_table(visitor_summaries(Q.periods(spark, tables_dir)), out, mode=mode)
 
 
+def write_missing_exits(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.estimate_missing_exits(spark, tables_dir), out, mode=mode)
+
+
+def write_missing_exit_error(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """How far estimated exits are off, on visits whose exits are hidden."""
+    write_table(missing_exit_error(Q.periods(spark, tables_dir)), out, mode=mode)
+
+
+def write_move_forecast(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    write_table(Q.room_move_forecast(spark, tables_dir), out, mode=mode)
+
+
+def write_move_forecast_error(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """How well the last week's moves would have been forecast, beside plain averages."""
+    write_table(move_forecast_error(Q.periods(spark, tables_dir)), out, mode=mode)
+
+
+def write_badge_visits(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """Visits put together from events without correlation ids."""
+    write_table(Q.visits_without_correlation_ids(spark, tables_dir), out, mode=mode)
+
+
+def write_badge_visit_timelines(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """Hourly timelines of the complete ones among these visits."""
+    write_table(timelines_from_periods(Q.visits_without_correlation_ids(spark, tables_dir)), out, mode=mode)
+
+
 def ingest_event_files(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Plain text files of JSON event lines to the tables ``presence``,
     ``timelines`` and ``rejects`` below ``out``; returns the timelines."""
@@ -183,4 +213,10 @@ JOBS = {
     "upsert-timelines": write_upserted_timelines,
     "add-to-timelines": write_added_timelines,
     "visitor-summaries": write_visitor_summaries,
+    "missing-exits": write_missing_exits,
+    "missing-exit-error": write_missing_exit_error,
+    "move-forecast": write_move_forecast,
+    "move-forecast-error": write_move_forecast_error,
+    "badge-visits": write_badge_visits,
+    "badge-visit-timelines": write_badge_visit_timelines,
 }

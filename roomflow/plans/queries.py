@@ -7,7 +7,8 @@ and every query runs over whole tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomflow.operators import approx, contacts, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits
+from roomflow.operators import (
+    approx, badge_visits, contacts, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits)
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -425,6 +426,12 @@ def visit_sessions(spark, tables_dir):
     return sessions.visit_sessions(periods(spark, tables_dir))
 
 
+def visits_without_correlation_ids(spark, tables_dir):
+    """Visits put together from badge events by person, room and time alone."""
+    return badge_visits.visits_without_correlation_ids(
+        location_events(spark, tables_dir, ["user_id", "room_id", "event_type", "time_ms"]))
+
+
 def estimate_missing_exits(spark, tables_dir):
     """When people who never badged out probably left."""
     return sessions.estimate_missing_exits(periods(spark, tables_dir))

@@ -539,3 +539,12 @@ minutes AS (SELECT room_id, hour_ms + 60000 * (i - 1) AS minute_ms, occupancies[
             FROM timelines, range(1, 61) r(i))
 SELECT room_id, minute_ms, occupancy, capacity, occupancy - capacity AS excess
 FROM minutes JOIN room_capacities USING (room_id) WHERE occupancy > capacity"""
+
+VISITS_WITHOUT_CORRELATION_IDS = """WITH e AS (
+  SELECT DISTINCT user_id, room_id, time_ms, event_type IS DISTINCT FROM 'ENTER' AS leaves
+  FROM location_events WHERE user_id IS NOT NULL AND room_id IS NOT NULL),
+n AS (SELECT *, lead(leaves) OVER w AS next_leaves, lead(time_ms) OVER w AS next_ms, lag(leaves) OVER w AS previous_leaves
+      FROM e WINDOW w AS (PARTITION BY user_id, room_id ORDER BY time_ms, leaves))
+SELECT user_id, room_id, CASE WHEN NOT leaves THEN time_ms END AS start_ms,
+       CASE WHEN leaves THEN time_ms WHEN next_leaves THEN next_ms END AS end_ms
+FROM n WHERE NOT leaves OR coalesce(previous_leaves, true)"""
