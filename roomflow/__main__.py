@@ -5,6 +5,7 @@
   python -m roomflow ingest TABLES_DIR EVENTS_OUT REJECTS_OUT
   python -m roomflow ingest-files FOLDER OUT       text event files to periods and timelines
   python -m roomflow refresh TABLES_DIR UPDATES_DIR OUT   stored tables plus period changes
+  python -m roomflow erase TABLES_DIR OUT USER     all stored tables without one person
   python -m roomflow add-visit TIMELINES OUT ROOM START_MS END_MS   count one more visit by hand
   python -m roomflow stream EVENTS_DIR TABLES CHECKPOINT [--every "1 minute"]
   python -m roomflow stream-files FOLDER TABLES CHECKPOINT [--every "1 minute"]   the same from text files
@@ -57,6 +58,10 @@ def main(argv=None):
     u.add_argument("tables_dir")
     u.add_argument("updates_dir")
     u.add_argument("out")
+    e = sub.add_parser("erase", help="write all stored tables without one person")
+    e.add_argument("tables_dir")
+    e.add_argument("out")
+    e.add_argument("user_id")
     h = sub.add_parser("add-visit", help="add one visit to a written timeline table")
     h.add_argument("timelines")
     h.add_argument("out")
@@ -96,6 +101,8 @@ def main(argv=None):
         jobs.ingest_event_files(spark, a.folder, a.out, mode=mode)
     elif a.cmd == "refresh":
         jobs.refresh_stored_tables(spark, a.tables_dir, a.updates_dir, a.out, mode=mode)
+    elif a.cmd == "erase":
+        jobs.erase_person(spark, a.tables_dir, a.out, a.user_id, mode=mode).show()
     elif a.cmd == "add-visit":
         write_table(add_visit(spark.read.parquet(a.timelines), a.room, a.start_ms, a.end_ms), a.out, mode=mode)
     elif a.cmd == "stream":

@@ -168,6 +168,14 @@ def write_badge_visit_timelines(spark: SparkSession, tables_dir: str, out: str,
     write_table(timelines_from_periods(Q.visits_without_correlation_ids(spark, tables_dir)), out, mode=mode)
 
 
+def erase_person(spark: SparkSession, tables_dir: str, out: str, user_id: str, mode: str = "errorifexists") -> DataFrame:
+    """Write all four stored tables below ``out`` without ``user_id`` and return
+    the numbers of rows removed and kept."""
+    for name, rows in Q.person_marked(spark, tables_dir, user_id).items():
+        write_table(rows.where("NOT _erase").drop("_erase"), table_path(out, name), mode=mode)
+    return Q.erase_person(spark, tables_dir, user_id)
+
+
 def ingest_event_files(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
     """Plain text files of JSON event lines to the tables ``presence``,
     ``timelines`` and ``rejects`` below ``out``; returns the timelines."""

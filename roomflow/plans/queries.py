@@ -8,7 +8,7 @@ and every query runs over whole tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import (
-    approx, badge_visits, contacts, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits)
+    approx, badge_visits, contacts, erasure, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits)
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -399,6 +399,16 @@ def duplicate_events(spark, tables_dir):
     return quality.duplicate_events(location_events(spark, tables_dir))
 
 
+def person_marked(spark, tables_dir, user_id: str) -> dict[str, DataFrame]:
+    """The stored tables with the rows to erase marked."""
+    return erasure.mark_person({name: read_table(spark, tables_dir, name) for name in erasure.TABLES}, user_id)
+
+
+def erase_person(spark, tables_dir, user_id: str = CONTACT_INDEX_USER):
+    """How many rows of each stored table go and stay when ``user_id`` is erased."""
+    return erasure.erasure_report(person_marked(spark, tables_dir, user_id))
+
+
 def dedup_location_events(spark, tables_dir):
     """Each event's first arrival."""
     return quality.dedup_events(location_events(spark, tables_dir))
