@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_COLUMNS = ["corr_id", "user_id", "room_id", "start_ms", "end_ms"]
-STATE_COLUMNS = ["corr_id", "first_seq", "user_id", "room_id",
-                 "start_seq", "start_ms", "end_seq", "end_ms"]
 
 
 def is_enter(event_type: Column) -> Column:
