@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomflow.operators import tables as TB
 from roomflow.operators.moves import move_forecast_error
 from roomflow.operators.periods import periods_by_time
+from roomflow.operators.room_groups import typical_weeks
 from roomflow.operators.sessions import missing_exit_error
 from roomflow.operators.timelines import timelines_from_periods
 from roomflow.operators.visitor_summaries import visitor_summaries
@@ -158,6 +159,16 @@ def write_move_forecast_error(spark: SparkSession, tables_dir: str, out: str, mo
     write_table(move_forecast_error(Q.periods(spark, tables_dir)), out, mode=mode)
 
 
+def write_room_groups(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """Rooms in groups that are used at the same times of the week."""
+    write_table(Q.rooms_used_alike(spark, tables_dir), out, mode=mode)
+
+
+def write_typical_weeks(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
+    """The typical week of each of these groups."""
+    write_table(typical_weeks(Q.timelines(spark, tables_dir)), out, mode=mode)
+
+
 def write_badge_visits(spark: SparkSession, tables_dir: str, out: str, mode: str = "errorifexists") -> None:
     """Visits put together from events without correlation ids."""
     write_table(Q.visits_without_correlation_ids(spark, tables_dir), out, mode=mode)
@@ -225,6 +236,8 @@ JOBS = {
     "missing-exit-error": write_missing_exit_error,
     "move-forecast": write_move_forecast,
     "move-forecast-error": write_move_forecast_error,
+    "room-groups": write_room_groups,
+    "typical-weeks": write_typical_weeks,
     "badge-visits": write_badge_visits,
     "badge-visit-timelines": write_badge_visit_timelines,
 }

@@ -8,7 +8,8 @@ and every query runs over whole tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import (
-    approx, badge_visits, contacts, erasure, exposure, forecast, moves, occupancy, quality, series, sessions, visitor_summaries, visits)
+    approx, badge_visits, contacts, erasure, exposure, forecast, moves, occupancy, quality, room_groups, routes, series, sessions,
+    unusual_hours, use_changes, visitor_summaries, visits)
 from roomflow.operators import periods as P
 from roomflow.operators import tables as TB
 from roomflow.operators.timelines import period_hours as _period_hours
@@ -305,6 +306,26 @@ def room_transitions(spark, tables_dir):
     return visits.room_transitions(periods(spark, tables_dir))
 
 
+def frequent_room_routes(spark, tables_dir, min_people: int = 3):
+    """Routes through three or more rooms that at least ``min_people`` took."""
+    return routes.frequent_room_routes(periods(spark, tables_dir), min_people)
+
+
+def unusual_room_hours(spark, tables_dir):
+    """Hours in which a room was fuller or emptier than usual at that time of the week."""
+    return unusual_hours.unusual_room_hours(timelines(spark, tables_dir))
+
+
+def room_use_changes(spark, tables_dir):
+    """Days from which a room was lastingly used more or less than before."""
+    return use_changes.room_use_changes(periods(spark, tables_dir))
+
+
+def rooms_used_alike(spark, tables_dir):
+    """Rooms in groups that are used at the same times of the week."""
+    return room_groups.rooms_used_alike(timelines(spark, tables_dir))
+
+
 def room_move_forecast(spark, tables_dir):
     """People expected to move between each two rooms in each hour of the coming week."""
     return moves.room_move_forecast(periods(spark, tables_dir))
