@@ -6,6 +6,8 @@ vector, and a text is an outlier if its vector is far from the peers' centre,
 measured by their covariance.  Centre and covariance are minimum-covariance-
 determinant estimates: they come from the tightest half of the peers, so that
 bad texts cannot hide by widening the spread while they are the smaller part.
+Few peers tell little, so their estimates lean on those of the whole language,
+and these on those of all texts, the more the fewer there are.
 """
 
 import math
@@ -20,13 +22,14 @@ from roomflow.llm.text import WHITE_SPACE
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
-# Peers below this number are joined with those of other sources, then languages.
-MIN_PEERS = 100
+# What the wider group's estimate counts for, in texts of a group's core.
+PRIOR_TEXTS = 50
 CORE_SHARE, STEPS = 0.5, 4
 BROADCAST_GROUPS = 50_000
 REJECT_PROBABILITY = 1e-6
 # Differences this small never matter, however much the peers agree.
 VECTOR = {"word_length": 0.08, "symbols": 0.05, "repeated_lines": 0.08, "repeated_words": 0.1}
+PAIRS = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -123,17 +126,20 @@ def _estimates(core: DataFrame, widen: float) -> DataFrame:
     """Mean and Cholesky factor of the covariance of each group's core, which is
     widened because a core spreads less than the whole."""
     names = list(VECTOR)
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    table = core.groupBy("peers").agg(
-        *[F.avg(x).alias(f"centre_{i}") for i, x in enumerate(names)],
-        *[(F.covar_pop(names[i], names[j]) * widen).alias(f"spread_{i}{j}") for i, j in pairs])
-    for i, j in pairs:
+    return _with_factors(core.groupBy("peers").agg(
+        F.count("*").alias("n_core"), *[F.avg(x).alias(f"centre_{i}") for i, x in enumerate(names)],
+        *[(F.covar_pop(names[i], names[j]) * widen).alias(f"spread_{i}{j}") for i, j in PAIRS]))
+
+
+def _with_factors(table: DataFrame) -> DataFrame:
+    """``table`` with the Cholesky factors ``factor_ij`` of its covariances ``spread_ij``."""
+    for i, j in PAIRS:
         rest = F.col(f"spread_{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"factor_{i}{k}") * F.col(f"factor_{j}{k}")
-        floor = VECTOR[names[i]] ** 2
+        floor = list(VECTOR.values())[i] ** 2
         table = table.withColumn(f"factor_{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floor) if i == j else rest / F.col(f"factor_{j}{j}"))
-    return table.drop(*[f"spread_{i}{j}" for i, j in pairs])
+    return table
 
 
 def peer_estimates(rows: DataFrame) -> DataFrame:
@@ -154,16 +160,23 @@ def peer_estimates(rows: DataFrame) -> DataFrame:
     return _to_join(estimates)
 
 
-def with_peers(rows: DataFrame) -> DataFrame:
-    """Name each row's group of peers: language and source, or what is left of
-    them where that group is below ``MIN_PEERS``."""
-    keys = {"_source": F.to_json(F.struct("lang", "source")), "_lang": F.to_json(F.struct("lang"))}
-    sizes = rows.withColumns(keys).groupBy("_source", "_lang").agg(F.count("*").alias("n"))
-    by_lang = sizes.groupBy("_lang").agg(F.sum("n").alias("n_lang"))
-    peers = (F.when(F.col("n") >= MIN_PEERS, F.concat(F.lit("source "), "_source"))
-             .when(F.col("n_lang") >= MIN_PEERS, F.concat(F.lit("language "), "_lang")).otherwise("all"))
-    names = _to_join(sizes.join(by_lang, "_lang").select("_source", peers.alias("peers")))
-    return rows.withColumns(keys).join(names, "_source").drop("_source", "_lang")
+def _leaning_on(groups: DataFrame, wider: DataFrame) -> DataFrame:
+    """Estimates of ``groups`` mixed with those of the ``wider`` group that each names."""
+    own = F.col("own.n_core") / (F.col("own.n_core") + PRIOR_TEXTS)
+    mixed = [f"centre_{i}" for i in range(len(VECTOR))] + [f"spread_{i}{j}" for i, j in PAIRS]
+    return (groups.alias("own").join(wider.alias("wider"), F.col("own.wider") == F.col("wider.peers"))
+            .select("own.peers", *[(own * F.col(f"own.{x}") + (1 - own) * F.col(f"wider.{x}")).alias(x) for x in mixed]))
+
+
+def leaning_estimates(rows: DataFrame) -> DataFrame:
+    """Estimates for every group of ``peers``, leaning on those of its ``language``
+    and of all texts."""
+    everyone = F.lit("all")
+    estimates = peer_estimates(rows.withColumn("peers", F.explode(F.array("peers", "language", everyone))))
+    groups = rows.select("peers", "language").distinct()
+    languages = estimates.join(groups.select(F.col("language").alias("peers")).distinct(), "peers").withColumn("wider", everyone)
+    sources = estimates.join(groups.withColumnRenamed("language", "wider"), "peers")
+    return _to_join(_with_factors(_leaning_on(sources, _leaning_on(languages, estimates))))
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -183,8 +196,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     counts = stored(counts.withColumn("base_failed", failed), "text-statistics")
     vector = {"word_length": F.log(F.col("word_chars") / F.col("n_words")), "symbols": F.log1p(F.col("n_symbols") / F.col("n_words")),
               "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"), "repeated_words": F.col("n_repeat_words") / F.col("n_words")}
-    passed = stored(with_peers(counts.where(~F.col("base_failed")).withColumns(vector)), "text-vectors")
-    judged = measured(passed, peer_estimates(passed))
+    peers = {"peers": F.to_json(F.struct("lang", "source")), "language": F.concat(F.lit("language "), F.to_json(F.struct("lang")))}
+    passed = stored(counts.where(~F.col("base_failed")).withColumns(vector | peers), "text-vectors")
+    judged = measured(passed, leaning_estimates(passed))
     limit = chi_square_quantile(REJECT_PROBABILITY, len(VECTOR))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*columns, (F.col("distance") <= limit).alias("kept"), "distance").unionByName(

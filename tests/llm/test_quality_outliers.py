@@ -68,6 +68,18 @@ def test_estimates_ignore_a_distant_fifth(spark):
     assert found["centre_0"] == pytest.approx(1, abs=0.05) and found["factor_00"] == pytest.approx(0.3, abs=0.08)
 
 
+@pytest.mark.parametrize("n_small", [3, 99, 100, 130])
+def test_few_peers_are_judged_like_many(spark, n_small):
+    """Good texts of a small source stay and its junk (made up) goes, whatever its size."""
+    pick = random.Random(12)
+    rows = []
+    for i in range(400 + n_small):
+        words = ["".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(pick.randint(40, 200))]
+        rows.append((i, " ".join(w + "$$" if i % 5 == 0 else w for w in words), "en", "large" if i < 400 else "small"))
+    kept = by_id(judge_texts(spark.createDataFrame(rows, DOCS)), "kept")
+    assert [i for i in kept if kept[i] == (i % 5 == 0)] == []
+
+
 def test_chi_square():
     assert chi_square_tail(9.488, 4) == pytest.approx(0.05, abs=1e-4)
     assert chi_square_quantile(0.05, 4) == pytest.approx(9.488, abs=1e-3)
