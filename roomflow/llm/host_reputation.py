@@ -111,7 +111,8 @@ def host_reputations(pages: DataFrame) -> DataFrame:
     labels get what their domain, suffix or all pages suggest.  A host's share is
     above ``lower_bound`` with a probability of 95%.
     """
-    hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
+    # As doubles: products of squared counts leave the range of a long at some 50,000 labelled pages.
+    hosts = pages.groupBy("host").agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("k"))
     domain, suffix = registered_domain(F.col("host"))
     hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "host-outcomes")
 
