@@ -65,7 +65,8 @@ def build_segment(doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Index ``docs (doc_id, text)`` and store the segments in the shared folder.
+    """Index ``docs (doc_id, text)`` and store the segments in the shared folder,
+    each in a file of its own, so that a task holds one of them at a time.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
     lower-cased.  Every row is a document of its own, with or without words.
@@ -86,7 +87,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield build_segment(ids, texts)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return stored(rows.mapInArrow(index, SEGMENT), "phrase-index")
+    return stored(rows.mapInArrow(index, SEGMENT), "phrase-index", rows_per_file=1)
 
 
 class Block:

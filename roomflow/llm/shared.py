@@ -52,15 +52,16 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later reads start from the files: nothing is recomputed, and losing an
-    executor loses no part of it.
+    executor loses no part of it.  Parquet writes and reads many rows of a file
+    at once, so rows of several megabytes need a limit of ``rows_per_file``.
     """
     spark = df.sparkSession
     path = shared_folder(spark, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

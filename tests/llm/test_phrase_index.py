@@ -103,6 +103,12 @@ def test_rarest_word_leads():
     assert starts.tolist() == [15, 498] and exact.all()
 
 
+def test_segments_are_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", 40)
+    index = build_index(documents(spark, [(i, "some words of a text") for i in range(20)]).coalesce(1))
+    assert index.count() == len(index.inputFiles()) == 10
+
+
 def test_empty_tables(spark):
     none = documents(spark, [], ITEMS)
     assert contamination(build_index(documents(spark, [])), none).count() == 0
