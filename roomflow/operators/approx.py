@@ -1,5 +1,5 @@
 """Approximate reports with stated error bounds, built on Spark's mergeable
-sketches (HyperLogLog++ and the Greenwald-Khanna quantile summary), which
+sketches (HyperLogLog and the Greenwald-Khanna quantile summary), which
 are combined partially on the map side and never hold a group's values."""
 
 import math
@@ -21,10 +21,15 @@ MIN_FREQUENT, MAX_TRACKED = 1000, 1_000_000
 
 def approx_daily_unique_visitors(periods: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct people per room and UTC day (same keys as the exact
-    report)."""
+    report), with a relative standard deviation of at most ``rsd``.
+
+    Most rooms have few visitors a day.  Their sketches stay small, unlike those of
+    ``approx_count_distinct``, which take 13 KB each in every task.
+    """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     v = visits(periods).where(F.col("room_id").isNotNull() & F.col("user_id").isNotNull())
     return (visit_days(v).groupBy("room_id", "day")
-            .agg(F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("double")
+            .agg(F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)), F.lit(1)).cast("double")
                  .alias("visitors_estimate")))
 
 
